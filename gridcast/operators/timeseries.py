@@ -65,10 +65,11 @@ def fill_gaps(df: DataFrame, keys: Sequence[str] = KEYS, ts: str = "ts",
     """
     step = step_minutes * 60
     others = [c for c in df.columns if c not in (*keys, ts)]
-    nxt = F.lead(ts).over(series_window(keys, ts))
+    nxt = F.col("_next")
     n_missing = F.when(nxt.isNull(), F.lit(0)).otherwise(
         F.ceil(F.timestamp_diff("SECOND", F.col(ts), nxt) / step) - 1)
-    staged = df.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("bigint"), n_missing.cast("bigint"))))
+    staged = (df.withColumn("_next", F.lead(ts).over(series_window(keys, ts)))
+              .withColumn("_k", F.explode(F.sequence(F.lit(0).cast("bigint"), n_missing.cast("bigint")))))
     return staged.select(
         *keys,
         F.timestamp_add("SECOND", F.col("_k") * step, F.col(ts)).alias(ts),
