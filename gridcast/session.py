@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,3 +56,12 @@ def ensure_utc(spark: SparkSession) -> None:
     """All stored times are UTC wall-clock values; pin the session zone to UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def ship_by_value(fn) -> None:
+    """Pickle the module defining ``fn`` by value, so Python workers need not import it."""
+    from pyspark import cloudpickle
+
+    mod = sys.modules.get(getattr(fn, "__module__", "") or "")
+    if mod is not None and mod.__name__ not in ("__main__", "builtins") and not mod.__name__.startswith("pyspark"):
+        cloudpickle.register_pickle_by_value(mod)
