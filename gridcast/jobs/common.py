@@ -24,6 +24,10 @@ from gridcast.sources.readers import read_landing, read_parquet
 _PKG = Path(__file__).resolve().parents[1]
 _CODE_HASH: str | None = None
 
+# Optional session setting: the folder under which job stores are kept
+# (default: ``stores`` under the shared folder).
+STORE_ROOT_CONF = "spark.gridcast.storeRoot"
+
 # The landing clock: the end of the last actual (load) slot plus one hour, as
 # actuals stop about an hour before the clock.
 CLOCK_AFTER_LAST_ACTUAL = dt.timedelta(minutes=75)
@@ -59,7 +63,8 @@ class Job:
         self.folder = folder.rstrip("/")
         name = Path(self.folder).name or "inputs"
         key = _fingerprint(self.folder, schemas.LANDING) + "-" + code_version()
-        self.store = (store or f"{shared_dir(spark)}/stores/{name}-{key}").rstrip("/")
+        root = spark.conf.get(STORE_ROOT_CONF, None) or f"{shared_dir(spark)}/stores"
+        self.store = (store or f"{root}/{name}-{key}").rstrip("/")
 
     def read(self, table: str) -> DataFrame:
         return read_landing(self.spark, self.folder, table)
