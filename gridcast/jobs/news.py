@@ -150,3 +150,51 @@ def market_scenario_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     job = Job(spark, sf_dir)
     return scenario_texts(latest_complete(master_table(job)), headlines(job.read("news_feeds")),
                           job.read("market_zones"))
+
+
+# ---- retrieval ---------------------------------------------------------------------------
+def event_index_of(job: Job) -> DataFrame:
+    path = job.path("event_index")
+    if not job.exists("event_index"):
+        store.replace_table(event_index(master_table(job), job.read("market_zones")), path)
+    return job.spark.read.parquet(path)
+
+
+def similar_past_events(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
+    """For each indexed event, its ``k`` nearest indexed events by exact Euclidean distance."""
+    from gridcast.operators.retrieval import nearest
+
+    idx = event_index_of(Job(spark, sf_dir))
+    queries = idx.select(F.col("zone").alias("query_zone"), F.col("ts").alias("query_ts"), "vector")
+    return nearest(queries, idx, k)
+
+
+PROMPT_HEAD = "You are an energy-market analyst. Current market scenario:\n"
+PROMPT_TAIL = ("\n\nUsing the scenario and the similar past events, explain the likely direction of the "
+               "day-ahead price over the next 24 hours and the main risks.")
+
+
+def prompts(scenarios: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Scenario plus retrieved narratives in rank order, set into one prompt per zone."""
+    ev = (neighbours.groupBy("query_zone")
+          .agg(F.array_sort(F.collect_list(F.struct("rank", "text_context"))).alias("_ev"))
+          .select(F.col("query_zone").alias("zone"), F.array_join(F.transform(
+              "_ev", lambda e: F.concat(e["rank"].cast("string"), F.lit(". "), e["text_context"])), "\n")
+              .alias("evidence")))
+    s = scenarios.join(ev, "zone", "left")
+    return s.select("zone", "scenario", F.concat(
+        F.lit(PROMPT_HEAD), F.col("scenario"), F.lit("\n\nSimilar past events:\n"),
+        F.coalesce(F.col("evidence"), F.lit("None found.")), F.lit(PROMPT_TAIL)).alias("prompt"))
+
+
+def evidence_prompts(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
+    """Each zone's scenario and its k most similar past events (by the scenario's embedding) as a prompt."""
+    from gridcast.jobs.quality import latest_complete
+    from gridcast.operators.retrieval import nearest
+
+    job = Job(spark, sf_dir)
+    scen = scenario_texts(latest_complete(master_table(job)), headlines(job.read("news_feeds")),
+                          job.read("market_zones"))
+    qv = embed_text(scen.withColumnRenamed("scenario", "text_context")).select(
+        F.col("zone").alias("query_zone"), F.lit(None).cast("timestamp_ntz").alias("query_ts"), "vector")
+    return prompts(scen, nearest(qv, event_index_of(job), k))
