@@ -285,3 +285,19 @@ SELECT *, len(missing_keys) = 0 AND len(wrong_type_keys) = 0 AS is_valid FROM c
 
 
 VALIDATED_REQUESTS_SQL = _request_check_sql()
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for t in LANDING_TABLES:
+        for f in schemas.LANDING[t].fields:
+            miss = f"{f.name} IS NULL"
+            if isinstance(f.dataType, DoubleType):
+                miss = f"({f.name} IS NULL OR isnan({f.name}))"
+            parts.append(f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
+                         f"CAST(count(*) FILTER (WHERE {miss}) AS BIGINT) AS null_count, "
+                         f"CAST(count(*) AS BIGINT) AS row_count FROM {t}")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_SQL = _null_profile_sql()
