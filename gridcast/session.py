@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
@@ -53,9 +54,16 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """All stored times are UTC wall-clock values; pin the session zone to UTC."""
+    """Session settings the jobs rely on.
+
+    All stored times are UTC wall-clock values, so the session zone is UTC.
+    Joins on (zone, ts) may reuse a partitioning by zone alone: inputs are
+    repartitioned by zone once and every later join and window by zone runs
+    without another exchange.
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
 
 
 def ship_by_value(fn) -> None:
