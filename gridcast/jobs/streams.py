@@ -16,7 +16,9 @@ from gridcast.streaming import jobs as streams
 
 
 def _source(job: Job, table: str) -> str:
-    return f"{job.folder}/{table}.parquet"
+    """The landing table as a file-stream source: a file stream watches a folder, so the table's
+    file (or folder) is named through a glob that matches only it."""
+    return f"{job.folder}/{table}[.]parquet"
 
 
 def stream_land_prices(spark: SparkSession, sf_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
