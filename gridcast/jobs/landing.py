@@ -257,7 +257,7 @@ LANDED_PRICES_SQL = _landed_readings_sql("price_readings", "price_eur_mwh", None
 LANDED_LOAD_SQL = _landed_readings_sql("load_readings", "load_mw", None)
 
 
-def _generation_sql(cut: str | None) -> str:
+def _generation_sql(cut: str | None, source: str = "generation_readings") -> str:
     where = f"WHERE ts < {cut}" if cut else ""
     picks = ",\n  ".join(
         f"max(CASE WHEN fuel = '{n}' AND rn = 1 THEN mw END) AS {c}"
@@ -266,7 +266,7 @@ def _generation_sql(cut: str | None) -> str:
 WITH r AS (
   SELECT zone, ts, fuel, CASE WHEN isnan(mw) THEN NULL ELSE mw END AS mw,
          row_number() OVER (PARTITION BY zone, ts, fuel ORDER BY arrival, ordinal) AS rn
-  FROM generation_readings {where}
+  FROM {source} {where}
 ), periods AS (
   SELECT zone, ts,
   {picks}

@@ -71,3 +71,35 @@ def stream_trade_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     model_all(job)
     return streams.stream_trade_alerts(spark, job.path("master_features"), job.path("models/price_forecaster"),
                                        job.read("market_zones"))
+
+
+def stream_grid_anomalies(spark: SparkSession, sf_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score grid slots as generation and load readings stream in; late readings (2 hours) are dropped."""
+    from gridcast.streaming.anomalies import stream_grid_anomalies as run
+
+    job = Job(spark, sf_dir)
+    return run(spark, _source(job, "generation_readings"), _source(job, "load_readings"),
+               max_files_per_trigger=max_files_per_trigger)
+
+
+def _on_time_sql(table: str, delay_hours: int = 2) -> str:
+    return f"""
+  SELECT r.* FROM {table} r JOIN (
+    SELECT arrival, max(m) OVER (ORDER BY arrival ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hw
+    FROM (SELECT arrival, max(ts) AS m FROM {table} GROUP BY arrival)
+  ) a USING (arrival)
+  WHERE a.hw IS NULL OR r.ts >= a.hw - INTERVAL {delay_hours} HOUR"""
+
+
+def _streamed_anomalies_sql() -> str:
+    from gridcast.jobs import landing as landing_sql
+    from gridcast.jobs.monitoring import GRID_ANOMALIES_SQL_TEMPLATE
+
+    load = landing_sql._landed_readings_sql("load_on_time", "load_mw", None)
+    gen = landing_sql._generation_sql(None, "generation_on_time")
+    body = GRID_ANOMALIES_SQL_TEMPLATE.format(gen=gen, load=load)
+    return (f"WITH load_on_time AS ({_on_time_sql('load_readings')}),\n"
+            f"generation_on_time AS ({_on_time_sql('generation_readings')}),\n" + body.strip()[len("WITH"):])
+
+
+STREAMED_ANOMALIES_SQL = _streamed_anomalies_sql()

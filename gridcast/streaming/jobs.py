@@ -26,16 +26,22 @@ KEPT_GENERATION = schemas._s(("zone", schemas.S), ("ts", schemas.T), ("fuel", sc
                              ("mw", schemas.D), ("arrival", schemas.L), ("ordinal", schemas.I))
 
 
-def run_stream(spark: SparkSession, source: str, schema: StructType,
-               apply: Callable[[DataFrame, int], None], checkpoint: str,
-               max_files_per_trigger: int | None = None) -> None:
-    """Process every file available under ``source`` now, micro-batch by micro-batch, then stop."""
+def start_stream(spark: SparkSession, source: str, schema: StructType,
+                 apply: Callable[[DataFrame, int], None], checkpoint: str,
+                 max_files_per_trigger: int | None = None):
+    """Start processing every file available under ``source`` now, micro-batch by micro-batch."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    q = (reader.parquet(source).writeStream.foreachBatch(apply)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    return (reader.parquet(source).writeStream.foreachBatch(apply)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def run_stream(spark: SparkSession, source: str, schema: StructType,
+               apply: Callable[[DataFrame, int], None], checkpoint: str,
+               max_files_per_trigger: int | None = None) -> None:
+    """Process every file available under ``source`` now, then stop."""
+    start_stream(spark, source, schema, apply, checkpoint, max_files_per_trigger).awaitTermination()
 
 
 def _zones_of(batch: DataFrame) -> DataFrame:
