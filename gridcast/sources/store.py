@@ -55,6 +55,8 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: StructType,
     partitions.  An empty batch writes
     nothing.  Returns the stored table.
     """
+    if batch.isEmpty():
+        return read_stored(spark, path, schema)
     stored = _with_part(read_stored(spark, path, schema))
     batch = _with_part(batch.select(*schema.fieldNames()))
     touched = batch.select(PART_COL).distinct()
@@ -63,10 +65,9 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: StructType,
     merged = batch.unionByName(kept)
     staging = new_run_dir(spark, "upsert-staging")
     merged.write.mode("errorifexists").partitionBy(PART_COL).parquet(staging)
-    staged = spark.read.parquet(staging)
-    if not staged.isEmpty():
-        (staged.select(*schema.fieldNames(), PART_COL).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PART_COL).parquet(path))
+    staged = read_parquet(spark, staging, StructType(schema.fields + [StructField(PART_COL, StringType())]))
+    (staged.select(*schema.fieldNames(), PART_COL).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PART_COL).parquet(path))
     return read_stored(spark, path, schema)
 
 
