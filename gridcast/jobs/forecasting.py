@@ -21,7 +21,6 @@ from gridcast.jobs.features import master_table
 from gridcast.models import forecaster
 from gridcast.operators import metrics, splits
 from gridcast.session import new_run_dir
-from gridcast.sources import store
 
 HOLDOUT_DAYS = 30
 SLOTS_PER_DAY = 96
@@ -186,8 +185,9 @@ def stress_period_evaluation(spark: SparkSession, sf_dir: str, start=None, end=N
 
     job = Job(spark, sf_dir)
     if start is None or end is None:
-        start, end = default_month(job)
-    feats = stress_features(job, start, end).persist()
+        start, end = default_month(job.read("price_readings"))
+    feats = stress_features(job.read("price_readings"), job.read("load_readings"), job.read("generation_readings"),
+                            job.read("weather_archive"), job.read("market_zones"), start, end).persist()
     cut = splits.fraction_cut(feats, 0.66)
     train = feats.where(F.col("ts") < lit_ts(cut))
     test = feats.where(F.col("ts") >= lit_ts(cut))

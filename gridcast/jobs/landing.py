@@ -6,8 +6,6 @@ the job of the same purpose returns; the tests compare the two.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridcast import schemas

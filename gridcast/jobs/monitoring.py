@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridcast.functions import text
-from gridcast.functions import timefns as tf
 from gridcast.jobs.common import Job
 from gridcast.jobs import landing as landing_sql
 from gridcast.jobs.landing import landed

@@ -15,7 +15,7 @@ from gridcast.functions import text
 from gridcast.jobs.common import Job
 from gridcast.jobs.features import master_table
 from gridcast.plans.features import with_local_time
-from gridcast.session import new_run_dir, ship_by_value
+from gridcast.session import ship_by_value
 from gridcast.sources import store
 
 _RSS_SCHEMA = "channel struct<item: array<struct<title: string, description: string>>>"

@@ -6,8 +6,8 @@ check holds) instead of asserting on a few rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from gridcast import schemas
 from gridcast.functions import json_checks

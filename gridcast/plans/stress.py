@@ -12,8 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from gridcast import schemas
-from gridcast.functions import timefns as tf
-from gridcast.jobs.common import Job, lit_ts
 from gridcast.operators import timeseries as tsops
 from gridcast.plans.features import FILL_LIMIT, HORIZON, PEAK_SOLAR_HOURS, with_local_time
 from gridcast.sources import landing
@@ -23,9 +21,9 @@ STRESS_FEATURES = ["price_eur_mwh", "load_mw", *schemas.FUEL_COLUMNS, "solar_irr
                    "total_renewable", "solar_penetration_ratio", "solar_squared", "is_peak_solar_window"]
 
 
-def default_month(job: Job) -> tuple[dt.datetime, dt.datetime]:
+def default_month(price_readings: DataFrame) -> tuple[dt.datetime, dt.datetime]:
     """The first full calendar month (UTC) of the price history."""
-    first = job.read("price_readings").agg(F.min("ts").alias("m")).collect()[0]["m"]
+    first = price_readings.agg(F.min("ts").alias("m")).collect()[0]["m"]
     start = dt.datetime(first.year, first.month, 1)
     if first > start:
         start = dt.datetime(first.year + (first.month == 12), first.month % 12 + 1, 1)
@@ -43,21 +41,23 @@ def summed_generation(readings: DataFrame) -> DataFrame:
     return landing.generation_by_fuel_sum(one.withColumn("arrival", F.lit(0)))
 
 
-def stress_features(job: Job, start, end) -> DataFrame:
+def stress_features(price_readings: DataFrame, load_readings: DataFrame, generation_readings: DataFrame,
+                    weather_archive: DataFrame, zones: DataFrame, start, end) -> DataFrame:
     """Feature rows of [start, end): price, load, summed fuels, interpolated radiation and targets."""
     def window(df: DataFrame) -> DataFrame:
-        return df.where((F.col("ts") >= lit_ts(start)) & (F.col("ts") < lit_ts(end)))
+        return df.where((F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
+                        & (F.col("ts") < F.lit(end).cast("timestamp_ntz")))
 
-    prices = landing.land_prices(window(job.read("price_readings")))
-    load = landing.land_load(window(job.read("load_readings")))
-    gen = summed_generation(window(job.read("generation_readings")))
-    rad = window(landing.land_weather_archive(job.read("weather_archive")))
+    prices = landing.land_prices(window(price_readings))
+    load = landing.land_load(window(load_readings))
+    gen = summed_generation(window(generation_readings))
+    rad = window(landing.land_weather_archive(weather_archive))
     rad = tsops.interpolate_time(tsops.fill_gaps(rad), "solar_irradiance")
     pl = prices.join(load, ["zone", "ts"], "full")
     df = pl.join(gen, ["zone", "ts"], "inner").join(rad, ["zone", "ts"], "inner").repartition("zone")
     cols = ["price_eur_mwh", "load_mw", *schemas.FUEL_COLUMNS, "solar_irradiance"]
     df = tsops.ffill_limit(df, cols, FILL_LIMIT).where(F.col("price_eur_mwh").isNotNull())
-    df = with_local_time(df, job.read("market_zones"))
+    df = with_local_time(df, zones)
     lo, hi = PEAK_SOLAR_HOURS
     df = df.withColumns({
         "total_renewable": F.col("solar") + F.col("wind_onshore") + F.col("wind_offshore"),

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from gridcast.operators import signals
 
 T0 = dt.datetime(2026, 1, 5)
