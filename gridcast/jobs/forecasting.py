@@ -26,11 +26,22 @@ HOLDOUT_DAYS = 30
 SLOTS_PER_DAY = 96
 
 
-def fitted(job: Job, name: str, train: DataFrame, features=schemas.FEATURES) -> PipelineModel:
-    """The saved model ``name`` of the job store, fitted on ``train`` first if needed."""
+def fitted(job: Job, name: str, train: DataFrame, features=schemas.FEATURES) -> PipelineModel | None:
+    """The saved model ``name`` of the job store, fitted on ``train`` first if needed.
+
+    None when there is nothing to train on (the split left no training rows);
+    scoring with None gives NULL forecasts.
+    """
     path = job.path(f"models/{name}")
+    if job.exists(f"models/{name}/empty"):
+        return None
     if not job.exists(f"models/{name}/metadata"):
-        forecaster.save(forecaster.fit(train, features), path)
+        try:
+            model = forecaster.fit(train, features)
+        except forecaster.EmptyTrainingSet:
+            job.spark.createDataFrame([], "n long").write.mode("overwrite").parquet(job.path(f"models/{name}/empty"))
+            return None
+        forecaster.save(model, path)
     return forecaster.load(path)
 
 
@@ -38,12 +49,12 @@ def labelled_master(job: Job) -> DataFrame:
     return forecaster.labelled(master_table(job))
 
 
-def model_all(job: Job) -> PipelineModel:
+def model_all(job: Job) -> PipelineModel | None:
     """The forecaster fitted on every labelled row of every zone."""
     return fitted(job, "price_forecaster", labelled_master(job))
 
 
-def holdout(job: Job, last_days: int = HOLDOUT_DAYS) -> tuple[DataFrame, DataFrame, PipelineModel]:
+def holdout(job: Job, last_days: int = HOLDOUT_DAYS) -> tuple[DataFrame, DataFrame, PipelineModel | None]:
     """Train/test split on the last ``last_days`` days of distinct labelled ts, and its model."""
     lab = labelled_master(job)
     cut = splits.holdout_cut(lab, last_days * SLOTS_PER_DAY)
@@ -58,16 +69,20 @@ def train_price_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame:
     job = Job(spark, sf_dir)
     lab = labelled_master(job)
     model = model_all(job)
-    gbt = forecaster.tree_model(model)
-    feats = forecaster.feature_list(model)
+    if model is None:
+        feats, trees, depth, rate = list(schemas.FEATURES), 0, forecaster.MAX_DEPTH, forecaster.LEARNING_RATE
+    else:
+        gbt = forecaster.tree_model(model)
+        feats = forecaster.feature_list(model)
+        trees, depth, rate = gbt.getNumTrees, gbt.getOrDefault("maxDepth"), float(gbt.getOrDefault("stepSize"))
     desc = lab.agg(F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     return desc.select(
         "n_rows", F.lit(len(feats)).cast("int").alias("n_features"),
         F.array(*[F.lit(f) for f in feats]).cast(ArrayType(StringType())).alias("features"),
         "first_ts", "last_ts",
-        F.lit(gbt.getNumTrees).cast("int").alias("n_trees"),
-        F.lit(gbt.getOrDefault("maxDepth")).cast("int").alias("max_depth"),
-        F.lit(float(gbt.getOrDefault("stepSize"))).alias("learning_rate"),
+        F.lit(trees).cast("int").alias("n_trees"),
+        F.lit(depth).cast("int").alias("max_depth"),
+        F.lit(float(rate)).alias("learning_rate"),
     )
 
 
@@ -93,6 +108,8 @@ def top_feature_importance(spark: SparkSession, sf_dir: str, k: int = 10) -> Dat
     """The ``k`` most important features of the saved forecaster, in percent of the total."""
     job = Job(spark, sf_dir)
     model = model_all(job)
+    if model is None:
+        return spark.createDataFrame([], "rank int, feature string, importance_pct double")
     imp = forecaster.tree_model(model).featureImportances.toArray().tolist()
     feats = forecaster.feature_list(model)
     total = sum(imp) or 1.0

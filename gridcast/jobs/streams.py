@@ -68,9 +68,18 @@ def stream_trade_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score streamed feature rows with the saved forecaster; store a trade alert per strong buy."""
     job = Job(spark, sf_dir)
     master_table(job)
-    model_all(job)
-    return streams.stream_trade_alerts(spark, job.path("master_features"), job.path("models/price_forecaster"),
-                                       job.read("market_zones"))
+    cols = ["zone", "ts", "delivery_block", "entry_price", "predicted_exit", "spread_value"]
+    if model_all(job) is None:
+        return spark.createDataFrame([], outbox_schema()).select(*cols)
+    out = streams.stream_trade_alerts(spark, job.path("master_features"), job.path("models/price_forecaster"),
+                                      job.read("market_zones"))
+    return out.select(*cols)
+
+
+def outbox_schema():
+    from gridcast.sources.outbox import TRADE_ALERT_SCHEMA
+
+    return TRADE_ALERT_SCHEMA
 
 
 def stream_grid_anomalies(spark: SparkSession, sf_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

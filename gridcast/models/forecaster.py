@@ -1,10 +1,12 @@
 """The day-ahead price forecaster: boosted regression trees in a Spark ML pipeline.
 
-The pipeline casts the features to double, imputes NULLs with training means
-(so a row with missing grid or weather values is still scored), assembles a
-vector and fits ``GBTRegressor`` with squared error.  The feature list is part
-of the saved pipeline, so a reloaded model scores exactly the columns it was
-trained on.
+The pipeline casts the features to double and replaces NULLs with the
+training means (a column with no value in training gets 0), so a row with
+missing grid or weather values, or a request carrying only some features, is
+still scored; then it assembles a vector and fits ``GBTRegressor`` with
+squared error.  The means and the feature list are part of the saved pipeline
+(its SQL statement and assembler), so a reloaded model scores exactly the
+columns it was trained on, the same way.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, functions as F
 
@@ -24,19 +26,23 @@ MAX_DEPTH = 5
 SEED = 42
 
 
-def _casts(features: Sequence[str]) -> str:
-    cols = ", ".join(f"CAST(`{c}` AS DOUBLE) AS `x_{c}`" for c in features)
+class EmptyTrainingSet(ValueError):
+    """Raised when a fit is asked for on no labelled rows."""
+
+
+def _impute_statement(features: Sequence[str], means: dict[str, float | None]) -> str:
+    cols = ", ".join(
+        f"coalesce(CAST(`{c}` AS DOUBLE), CAST({float(means.get(c) or 0.0)!r} AS DOUBLE)) AS `i_{c}`"
+        for c in features)
     return f"SELECT *, {cols} FROM __THIS__"
 
 
-def build_pipeline(features: Sequence[str] = schemas.FEATURES, label: str = schemas.TARGET,
+def build_pipeline(features: Sequence[str], means: dict[str, float | None], label: str = schemas.TARGET,
                    n_trees: int = N_TREES, learning_rate: float = LEARNING_RATE,
                    max_depth: int = MAX_DEPTH) -> Pipeline:
-    xs = [f"x_{c}" for c in features]
     imputed = [f"i_{c}" for c in features]
     return Pipeline(stages=[
-        SQLTransformer(statement=_casts(features)),
-        Imputer(inputCols=xs, outputCols=imputed, strategy="mean"),
+        SQLTransformer(statement=_impute_statement(features, means)),
         VectorAssembler(inputCols=imputed, outputCol="features_vec", handleInvalid="keep"),
         GBTRegressor(featuresCol="features_vec", labelCol=label, predictionCol="pred",
                      maxIter=n_trees, stepSize=learning_rate, maxDepth=max_depth,
@@ -50,16 +56,29 @@ def labelled(df: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, features: Sequence[str] = schemas.FEATURES, **params) -> PipelineModel:
-    """Fit the forecaster on labelled rows (NULL features allowed)."""
+    """Fit the forecaster on labelled rows (NULL features allowed).
+
+    The training means are one aggregate over the training rows.
+    """
     data = labelled(train).select(*features, schemas.TARGET).persist()
     try:
-        return build_pipeline(features, **params).fit(data)
+        stats = data.agg(F.count("*").alias("_n"),
+                         *[F.avg(F.col(c).cast("double")).alias(c) for c in features]).first()
+        if not stats["_n"]:
+            raise EmptyTrainingSet("no labelled rows to fit on")
+        means = {c: stats[c] for c in features}
+        return build_pipeline(features, means, **params).fit(data)
     finally:
         data.unpersist()
 
 
-def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Add ``pred`` to every row; the intermediate model columns are dropped."""
+def score(model: PipelineModel | None, df: DataFrame) -> DataFrame:
+    """Add ``pred`` to every row; the intermediate model columns are dropped.
+
+    Without a model (nothing to train on) every ``pred`` is NULL.
+    """
+    if model is None:
+        return df.withColumn("pred", F.lit(None).cast("double"))
     out = model.transform(df)
     keep = [c for c in df.columns] + ["pred"]
     return out.select(*keep)
