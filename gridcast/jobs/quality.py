@@ -53,6 +53,7 @@ def target_misalignment(df: DataFrame) -> DataFrame:
 
 
 def check_target_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Feature rows whose target is not the price 96 rows later or not the price 24 hours later."""
     return target_misalignment(master_table(Job(spark, sf_dir)))
 
 
@@ -73,6 +74,7 @@ def check_freshness(spark: SparkSession, sf_dir: str, as_of=None) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows of each landing table, one row per table."""
     job = Job(spark, sf_dir)
     parts = [job.read(t).groupBy().count().select(F.lit(t).alias("table_name"),
                                                    F.col("count").cast("bigint").alias("row_count"))
