@@ -43,14 +43,35 @@ def code_version() -> str:
     return _CODE_HASH
 
 
-def _fingerprint(folder: str, tables) -> str:
-    h = hashlib.sha1(os.path.abspath(folder).encode())
-    for t in tables:
-        p = Path(folder) / f"{t}.parquet"
-        if p.exists():
-            for f in sorted([p] if p.is_file() else p.rglob("*")):
-                st = f.stat()
-                h.update(f"{f.name}:{st.st_size}:{int(st.st_mtime)}".encode())
+def _fingerprint(spark: SparkSession, folder: str, tables) -> str:
+    """Hash of the input paths with each file's size and modification time.
+
+    Listed through Hadoop's file system API, so it works for local folders and
+    for cluster storage alike; changed inputs give a new job store.
+    """
+    h = hashlib.sha1(folder.encode())
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for t in tables:
+            p = jvm.org.apache.hadoop.fs.Path(f"{folder}/{t}.parquet")
+            fs = p.getFileSystem(conf)
+            if not fs.exists(p):
+                continue
+            it = fs.listFiles(p, True)
+            files = []
+            while it.hasNext():
+                st = it.next()
+                files.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+            for f in sorted(files):
+                h.update(f"{f[0]}:{f[1]}:{f[2]}".encode())
+    except Exception:
+        for t in tables:
+            p = Path(folder) / f"{t}.parquet"
+            if p.exists():
+                for f in sorted([p] if p.is_file() else p.rglob("*")):
+                    st = f.stat()
+                    h.update(f"{f}:{st.st_size}:{int(st.st_mtime)}".encode())
     return h.hexdigest()[:12]
 
 
@@ -62,7 +83,7 @@ class Job:
         self.spark = spark
         self.folder = folder.rstrip("/")
         name = Path(self.folder).name or "inputs"
-        key = _fingerprint(self.folder, schemas.LANDING) + "-" + code_version()
+        key = _fingerprint(spark, self.folder, schemas.LANDING) + "-" + code_version()
         root = spark.conf.get(STORE_ROOT_CONF, None) or f"{shared_dir(spark)}/stores"
         self.store = (store or f"{root}/{name}-{key}").rstrip("/")
 
