@@ -112,3 +112,21 @@ def _streamed_anomalies_sql() -> str:
 
 
 STREAMED_ANOMALIES_SQL = _streamed_anomalies_sql()
+
+
+def _hourly_snapshot_sql() -> str:
+    from gridcast.jobs.features import MASTER_FEATURES_SQL
+
+    return f"""
+WITH m AS ({MASTER_FEATURES_SQL}),
+p AS (
+  SELECT zone, date_trunc('hour', ts) AS hour_start, ts, price_eur_mwh, total_renewable,
+         total_renewable + residual_load AS load_mw,
+         row_number() OVER (PARTITION BY zone, date_trunc('hour', ts) ORDER BY ts DESC) AS rn
+  FROM m WHERE price_eur_mwh IS NOT NULL
+)
+SELECT zone, hour_start, ts, price_eur_mwh, total_renewable, load_mw FROM p WHERE rn = 1
+"""
+
+
+HOURLY_SNAPSHOT_SQL = _hourly_snapshot_sql()

@@ -29,17 +29,18 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def append_new(spark: SparkSession, batch: DataFrame, path: str, schema: StructType,
-               keys: Sequence[str] = ("zone", "ts")) -> DataFrame:
+               keys: Sequence[str] = ("zone", "ts"), month_of: str = "ts") -> DataFrame:
     """Append the batch rows whose key is not stored yet; stored rows win.
 
     Only the stored partitions within the batch's months are read for the
     anti join (partition pruning on ``ts_month``).  Running the same batch
-    again appends nothing.  Returns the stored table.
+    again appends nothing.  ``month_of`` (a key column) names the time whose
+    month partitions the table.  Returns the stored table.
     """
     stored = read_stored(spark, path, schema)
-    batch = _with_part(batch.select(*schema.fieldNames()))
+    batch = _with_part(batch.select(*schema.fieldNames()), month_of)
     months = batch.select(PART_COL).distinct()
-    stored_keys = _with_part(stored.select(*keys)).join(months, PART_COL, "left_semi")
+    stored_keys = _with_part(stored.select(*keys), month_of).join(months, PART_COL, "left_semi")
     new = batch.join(stored_keys, [*keys, PART_COL], "left_anti")
     new.write.mode("append").partitionBy(PART_COL).parquet(path)
     return read_stored(spark, path, schema)

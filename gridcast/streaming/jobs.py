@@ -143,37 +143,70 @@ def hourly_snapshot(rows: DataFrame) -> DataFrame:
             .select("zone", "hour_start", "r.*"))
 
 
-def stream_hourly_snapshot(spark: SparkSession, source: str, root: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the latest known price, renewables and load per zone and clock hour as rows stream in.
+NEWEST_SCHEMA = schemas._s(("zone", schemas.S), ("newest", schemas.T))
+
 
-    Each micro-batch's hour snapshots are merged with the stored ones of the
-    same hours (the newer row wins), so the table always equals the batch
-    snapshot of every row read so far.
+class HourlySnapshotStream:
+    """State of the hourly snapshot stream: open hours, the newest ts per zone, the emitted hours.
+
+    Rows arrive in ts order per zone, so an hour is complete once the zone has
+    a row at or after the hour's end; a complete hour is appended to the
+    snapshot table once and never revised.  Open hours wait in a small state
+    table (at most one or two hours per zone) until then.
     """
-    root = root or new_run_dir(spark, "stream-hourly")
-    path = f"{root}/hourly"
-    cols = ["ts", "price_eur_mwh", "total_renewable", "load_mw"]
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        new = hourly_snapshot(batch)
-        stored = read_parquet(spark, path, HOURLY_SCHEMA).join(
-            new.select("zone", "hour_start"), ["zone", "hour_start"], "left_semi")
-        merged = (new.unionByName(stored).groupBy("zone", "hour_start")
-                  .agg(F.max_by(F.struct(*cols), "ts").alias("r")).select("zone", "hour_start", "r.*"))
-        _upsert_by_hour(spark, merged, path)
+    COLS = ["ts", "price_eur_mwh", "total_renewable", "load_mw"]
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def _p(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _merge(self, new: DataFrame, old: DataFrame) -> DataFrame:
+        return (new.unionByName(old).groupBy("zone", "hour_start")
+                .agg(F.max_by(F.struct(*self.COLS), "ts").alias("r")).select("zone", "hour_start", "r.*"))
+
+    def apply(self, batch: DataFrame, epoch: int) -> None:
+        spark = self.spark
+        newest_old = read_parquet(spark, self._p("newest"), NEWEST_SCHEMA)
+        newest = (batch.groupBy("zone").agg(F.max("ts").alias("newest")).unionByName(newest_old)
+                  .groupBy("zone").agg(F.max("newest").alias("newest")))
+        open_hours = read_parquet(spark, self._p("open"), HOURLY_SCHEMA)
+        merged = self._merge(hourly_snapshot(batch), open_hours).join(newest, "zone")
+        done = F.col("newest") >= F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+        staging = new_run_dir(spark, "hourly-state")
+        merged.write.mode("errorifexists").parquet(f"{staging}/merged")
+        newest.write.mode("errorifexists").parquet(f"{staging}/newest")
+        staged = read_parquet(spark, f"{staging}/merged", merged.schema)
+        store.append_new(spark, staged.where(done).select(*HOURLY_SCHEMA.fieldNames()), self._p("hourly"),
+                         HOURLY_SCHEMA, ["zone", "hour_start"], month_of="hour_start")
+        staged.where(~done).select(*HOURLY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self._p("open"))
+        read_parquet(spark, f"{staging}/newest", NEWEST_SCHEMA).write.mode("overwrite").parquet(self._p("newest"))
+
+    def flush(self) -> None:
+        """End of input: every open hour is complete."""
+        rest = read_parquet(self.spark, self._p("open"), HOURLY_SCHEMA)
+        store.append_new(self.spark, rest, self._p("hourly"), HOURLY_SCHEMA, ["zone", "hour_start"],
+                         month_of="hour_start")
+
+    def result(self) -> DataFrame:
+        return store.read_stored(self.spark, self._p("hourly"), HOURLY_SCHEMA)
 
-    run_stream(spark, source, schemas.MASTER_FEATURES, apply, f"{root}/_checkpoint", max_files_per_trigger)
-    return read_parquet(spark, path, HOURLY_SCHEMA)
 
+def stream_hourly_snapshot(spark: SparkSession, source: str, root: str | None = None,
+                           max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+    """Keep the latest known price, renewables and load per zone and clock hour as rows stream in.
 
-def _upsert_by_hour(spark: SparkSession, merged: DataFrame, path: str) -> None:
-    """Replace the stored hour rows of the touched hours; other hours stay."""
-    stored = read_parquet(spark, path, HOURLY_SCHEMA)
-    kept = stored.join(merged.select("zone", "hour_start"), ["zone", "hour_start"], "left_anti")
-    staging = new_run_dir(spark, "hourly-staging")
-    merged.unionByName(kept).write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    Each hour is appended once it is complete; when the input is exhausted the
+    still-open hours are appended as well.
+    """
+    root = root or new_run_dir(spark, "stream-hourly")
+    state = HourlySnapshotStream(spark, root)
+    run_stream(spark, source, schemas.MASTER_FEATURES, state.apply, f"{root}/_checkpoint", max_files_per_trigger)
+    if finish:
+        state.flush()
+    return state.result()
 
 
 def trade_alerts_batch(spark: SparkSession, model_path: str, zones: DataFrame,

@@ -68,3 +68,21 @@ def test_stream_generation_equals_batch(spark):
     want = duck(data_dir("sf0.001")).execute(landing_jobs.LANDED_GENERATION_SQL).fetchall()
     ok, msg = rows_equal(got.collect(), want)
     assert ok, msg
+
+
+def test_stream_hourly_snapshot_equals_batch(spark):
+    from gridcast.jobs.features import build_master_features
+
+    master = build_master_features(spark, data_dir("sf0.001"))
+    src = tempfile.mkdtemp(prefix="hourly-")
+    days = sorted({r.d for r in master.select(F.to_date("ts").alias("d")).distinct().collect()})
+    step = max(1, len(days) // 5)
+    for i in range(0, len(days), step):
+        part = master.where(F.to_date("ts").isin(days[i:i + step]))
+        part.coalesce(1).write.parquet(os.path.join(src, f"part-{i:03d}"))
+    got = _stream_in_two_runs(
+        spark, lambda s, r: streams.stream_hourly_snapshot(spark, s, root=r, max_files_per_trigger=1),
+        src, len(os.listdir(src)))
+    want = streams.hourly_snapshot(master).collect()
+    ok, msg = rows_equal(got.collect(), want)
+    assert ok, msg
