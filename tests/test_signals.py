@@ -55,3 +55,40 @@ def test_buy_signal_needs_spread_above_margin_and_positive_price(spark):
                                "price_eur_mwh double, pred double")
     got = [r.s for r in df.select(signals.buy_signal().alias("s")).collect()]
     assert got == [False, False, True, False]
+
+
+def _loop_ledger(signal, prices, hold=96, lot=10.0, fee=1.5, offset=500.0):
+    """Brute-force simulation: one long position at a time, entries on rising edges, exits hold rows later."""
+    n = len(signal)
+    entry = [signal[i] and not (signal[i - 1] if i else False) for i in range(n)]
+    exit_ = [entry[i - hold] if i >= hold else False for i in range(n)]
+    trades, pos, cur = [], 0, None
+    for i in range(n):
+        if entry[i] and exit_[i]:
+            continue
+        if entry[i] and pos == 0:
+            pos, cur = 1, (i, prices[i])
+        elif exit_[i] and pos == 1:
+            pnl = (prices[i] - cur[1]) * lot - 2 * fee
+            trades.append((cur[0], i, round(pnl, 6), "Closed"))
+            pos, cur = 0, None
+    if pos == 1:
+        pnl = (prices[-1] - cur[1]) * lot - fee
+        trades.append((cur[0], n - 1, round(pnl, 6), "Open"))
+    return trades
+
+
+def test_ledger_equals_loop_on_random_signals(spark):
+    import random
+
+    rng = random.Random(11)
+    for trial in range(4):
+        n, hold = 60, rng.choice([3, 5, 8])
+        signal = [rng.random() < 0.35 for _ in range(n)]
+        prices = [round(rng.uniform(-50, 200), 2) for _ in range(n)]
+        rows = [("Z", T0 + dt.timedelta(minutes=15 * i), prices[i], signal[i]) for i in range(n)]
+        df = spark.createDataFrame(rows, "zone string, ts timestamp_ntz, price_eur_mwh double, signal boolean")
+        got = [((r.entry_ts - T0) // dt.timedelta(minutes=15), (r.exit_ts - T0) // dt.timedelta(minutes=15),
+                round(r.pnl, 6), r.status)
+               for r in signals.trade_ledger(df, hold=hold).orderBy("trade_id").collect()]
+        assert got == _loop_ledger(signal, prices, hold), trial
