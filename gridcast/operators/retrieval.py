@@ -12,8 +12,10 @@ two equi-joins on projection buckets:
 2. each query meets the buckets covering [u.q - r, u.q + r]; exact distances
    are ranked by (distance, zone, ts) and the first k kept.
 
-The result equals a brute-force search, ties included.  Scalars (index size,
-projection range, vector width) are the only values brought to the driver.
+Buckets hold equal numbers of index rows (projection quantiles), so a dense
+region of the index does not make one bucket hot.  The result equals a
+brute-force search, ties included.  Only scalars and at most ``MAX_BUCKETS``
+bucket boundaries are brought to the driver.
 """
 
 from __future__ import annotations
@@ -21,10 +23,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 SEED = 7
 ROWS_PER_BUCKET = 32
+MAX_BUCKETS = 4096
 EPS = 1e-9  # slack for rounding in the projections
 
 
@@ -58,21 +62,30 @@ def nearest(queries: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
     u = _direction(width)
     idx = index.withColumn("_s", _dot(F.col("vector"), u))
     qs = queries.withColumn("_s", _dot(F.col("vector"), u))
-    rng = idx.agg(F.min("_s").alias("lo"), F.max("_s").alias("hi")).collect()[0]
-    lo, hi = rng["lo"], rng["hi"]
-    buckets = max(1, n // ROWS_PER_BUCKET)
-    width_b = (hi - lo) / buckets if hi > lo else 1.0
-
-    def bucket(s: Column) -> Column:
-        return F.least(F.greatest(F.floor((s - F.lit(lo)) / F.lit(width_b)), F.lit(0)), F.lit(buckets - 1))
-
-    idx = idx.withColumn("_b", bucket(F.col("_s")))
+    # Equal-frequency buckets of the projection (at most MAX_BUCKETS boundaries reach the driver).
+    buckets = max(1, min(MAX_BUCKETS, n // ROWS_PER_BUCKET))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = idx.approxQuantile("_s", probs, 1.0 / (4 * buckets)) if probs else []
+    inner = sorted(set(c for c in cuts if math.isfinite(c))) or [0.0]
+    splits = [-math.inf] + inner + [math.inf]
+    last = len(splits) - 2
+
+    def bucketed(df: DataFrame, cols: dict[str, str]) -> DataFrame:
+        for src, dst in cols.items():
+            df = Bucketizer(splits=splits, inputCol=src, outputCol=dst, handleInvalid="keep").transform(df)
+        return df.withColumns({c: F.col(c).cast("int") for c in cols.values()})
+
+    def bucket(c: Column) -> Column:
+        return F.least(F.greatest(c, F.lit(0)), F.lit(last))
+
+    idx = bucketed(idx, {"_s": "_b"})
     ix = idx.select("_b", F.col("zone").alias("i_zone"), F.col("ts").alias("i_ts"), "text_context",
                     F.col("vector").alias("i_vec"), F.col("_s").alias("i_s"))
     q = qs.select("query_zone", "query_ts", F.col("vector").alias("q_vec"), F.col("_s").alias("q_s"))
 
-    # 1. a bound on each query's k-th neighbour distance from its nearby buckets
-    near = q.withColumn("_b", F.explode(F.sequence(bucket(F.col("q_s")) - 1, bucket(F.col("q_s")) + 1)))
+    # 1. a bound on each query's k-th neighbour distance from its own and adjacent buckets
+    q = bucketed(q, {"q_s": "_qb"})
+    near = q.withColumn("_b", F.explode(F.sequence(bucket(F.col("_qb") - 1), bucket(F.col("_qb") + 1))))
     cand = near.join(ix.select("_b", "i_vec"), "_b").withColumn("_d", _dist(F.col("q_vec"), F.col("i_vec")))
     wq = Window.partitionBy("query_zone", "query_ts").orderBy("_d")
     bound = (cand.withColumn("_r", F.row_number().over(wq)).where(F.col("_r") == k)
@@ -81,9 +94,9 @@ def nearest(queries: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
         "_bound", F.coalesce(F.col("_bound") + F.lit(EPS), F.lit(math.inf)))
 
     # 2. every index row whose projection is within the bound, ranked exactly
-    lo_b = F.when(F.col("_bound") == math.inf, F.lit(0)).otherwise(bucket(F.col("q_s") - F.col("_bound")))
-    hi_b = F.when(F.col("_bound") == math.inf, F.lit(buckets - 1)).otherwise(bucket(F.col("q_s") + F.col("_bound")))
-    band = q.withColumn("_b", F.explode(F.sequence(lo_b, hi_b)))
+    q = bucketed(q.withColumns({"_lo": F.col("q_s") - F.col("_bound"), "_hi": F.col("q_s") + F.col("_bound")}),
+                 {"_lo": "_lob", "_hi": "_hib"})
+    band = q.withColumn("_b", F.explode(F.sequence(bucket(F.col("_lob")), bucket(F.col("_hib")))))
     pairs = (band.join(ix, "_b").where(F.abs(F.col("i_s") - F.col("q_s")) <= F.col("_bound"))
              .withColumn("distance", _dist(F.col("q_vec"), F.col("i_vec"))))
     w = Window.partitionBy("query_zone", "query_ts").orderBy("distance", "i_zone", "i_ts")
