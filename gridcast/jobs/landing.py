@@ -318,3 +318,50 @@ SELECT zone, ts, value AS price_eur_mwh FROM (
   FROM batch)
 WHERE rn = 1
 """
+
+
+def _backfill_generation_sql(days: int = 730) -> str:
+    window = f"""
+  SELECT r.* FROM generation_readings r JOIN (
+    SELECT zone,
+      CAST(timezone('UTC', timezone(tz, local_end - INTERVAL {days} DAY)) AS TIMESTAMP) AS w_start,
+      CAST(timezone('UTC', timezone(tz, local_end)) AS TIMESTAMP) AS w_end
+    FROM (SELECT zone, tz,
+            CAST(CAST(timezone(tz, {CLOCK_SQL} AT TIME ZONE 'UTC') AS DATE) + INTERVAL 1 DAY AS TIMESTAMP)
+              AS local_end
+          FROM market_zones)
+  ) w USING (zone)
+  WHERE r.ts >= w.w_start AND r.ts < w.w_end AND r.ts < {CLOCK_SQL}"""
+    return f"WITH in_window AS ({window}),\n" + _generation_sql(None, "in_window").strip()[len("WITH"):]
+
+
+BACKFILLED_GENERATION_SQL = _backfill_generation_sql()
+
+ARCHIVE_RADIATION_SQL = """
+WITH ok AS (
+  SELECT doc_id, zone, fetched_at, json_extract_string(body, '$.timezone') AS tz,
+         CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS t,
+         CAST(json_extract(body, '$.hourly.direct_radiation') AS DOUBLE[]) AS r
+  FROM weather_archive
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.hourly.time') = 'ARRAY' AND json_type(body, '$.hourly.direct_radiation') = 'ARRAY'
+    AND json_extract_string(body, '$.timezone') IS NOT NULL
+), el AS (
+  SELECT doc_id, zone, fetched_at, tz, t, r, unnest(range(least(len(t), len(r)))) AS pos FROM ok
+), loc AS (
+  SELECT *, strptime(t[pos + 1], '%Y-%m-%dT%H:%M') AS local_ts FROM el
+), utc AS (
+  SELECT *, CAST(timezone('UTC', timezone(tz, local_ts)) AS TIMESTAMP) AS u FROM loc
+), rows_ AS (
+  -- a repeated autumn time maps to its earlier instant
+  SELECT doc_id, zone, fetched_at, pos,
+    CASE WHEN timezone(tz, (u - INTERVAL 1 HOUR) AT TIME ZONE 'UTC') = local_ts THEN u - INTERVAL 1 HOUR
+         ELSE u END AS ts,
+    CASE WHEN isnan(r[pos + 1]) THEN NULL ELSE r[pos + 1] END AS solar_irradiance
+  FROM utc
+)
+SELECT zone, ts, solar_irradiance FROM (
+  SELECT *, row_number() OVER (PARTITION BY zone, ts ORDER BY fetched_at, doc_id, pos) AS rn FROM rows_
+  WHERE ts IS NOT NULL)
+WHERE rn = 1
+"""

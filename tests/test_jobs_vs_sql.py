@@ -15,6 +15,8 @@ CASES = [
     ("land_weather_packed", landing.land_weather_packed, landing.LANDED_WEATHER_SQL),
     ("upsert_day_ahead_prices", landing.upsert_day_ahead_prices, landing.UPSERTED_PRICES_SQL),
     ("price_catch_up", landing.price_catch_up, landing.CAUGHT_UP_PRICES_SQL),
+    ("generation_backfill", landing.generation_backfill, landing.BACKFILLED_GENERATION_SQL),
+    ("land_weather_archive", landing.land_weather_archive, landing.ARCHIVE_RADIATION_SQL),
     ("grid_anomaly_scan", monitoring.grid_anomaly_scan, monitoring.GRID_ANOMALIES_SQL),
     ("build_master_features", features.build_master_features, features.MASTER_FEATURES_SQL),
     ("export_features_csv", features.export_features_csv, features.MASTER_FEATURES_SQL),
