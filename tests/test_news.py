@@ -34,3 +34,26 @@ def test_headlines_match_python_parser(spark, folder):
     got = {(r.feed_id, r.item_pos, r.headline) for r in news.land_news_headlines(spark, data_dir(folder)).collect()}
     want = _reference(feeds.collect())
     assert got == want, (len(got), len(want), sorted(got ^ want)[:3])
+
+
+def test_event_narratives_match_python_formatting(spark):
+    from zoneinfo import ZoneInfo
+
+    from gridcast.jobs.features import build_master_features
+
+    d = data_dir("sf0.001")
+    tz = {r.zone: r.tz for r in spark.read.parquet(f"{d}/market_zones.parquet").collect()}
+    master = {(r.zone, r.ts): r for r in build_master_features(spark, d).collect()}
+    idx = news.event_narratives_index(spark, d).collect()
+    assert idx, "the smallest tables hold extreme prices"
+    for e in idx:
+        m = master[(e.zone, e.ts)]
+        local = e.ts.replace(tzinfo=ZoneInfo("UTC")).astimezone(ZoneInfo(tz[e.zone])).strftime("%Y-%m-%d %H:%M:%S")
+        q = "nan" if m.renewable_penetration is None else f"{m.renewable_penetration * 100:.1f}"
+        want = (f"On {local}, the German electricity price hit {m.price_eur_mwh:.2f} EUR/MWh. Total renewable "
+                f"generation was {m.total_renewable:.2f} MW against a grid load of "
+                f"{m.total_renewable + m.residual_load:.2f} MW. The overall renewable penetration was {q}%.")
+        assert e.text_context == want
+        assert e.price == m.price_eur_mwh and (m.price_eur_mwh > 150 or m.price_eur_mwh < 0)
+    widths = {len(e.vector) for e in idx}
+    assert len(widths) == 1
