@@ -66,3 +66,25 @@ FROM z
 
 GRID_ANOMALIES_SQL = GRID_ANOMALIES_SQL_TEMPLATE.format(
     gen=landing_sql.LANDED_GENERATION_SQL, load=landing_sql.LANDED_LOAD_SQL)
+
+LATEST_STATUS_SQL = f"""
+SELECT zone, ts, total_renewable, residual_load, z_score, kind FROM (
+  SELECT *, row_number() OVER (PARTITION BY zone ORDER BY ts DESC) AS rn FROM ({GRID_ANOMALIES_SQL}))
+WHERE rn = 1
+"""
+
+GRID_ALERTS_SQL = f"""
+WITH a AS (
+  SELECT s.*, strftime(timezone(z.tz, s.ts AT TIME ZONE 'UTC'), '%Y-%m-%d %H:%M:%S') AS local_time
+  FROM ({GRID_ANOMALIES_SQL}) s JOIN market_zones z USING (zone)
+  WHERE s.kind <> 'normal'
+)
+SELECT zone, ts, kind, local_time, z_score,
+  CASE WHEN kind = 'supply_shock'
+       THEN 'SUPPLY SHOCK at ' || local_time || ': residual load z-score ' || printf('%.2f', z_score)
+            || ', residual load ' || printf('%.0f', residual_load) || ' MW, renewables '
+            || printf('%.0f', total_renewable) || ' MW'
+       ELSE 'OVERSUPPLY at ' || local_time || ': residual load z-score ' || printf('%.2f', z_score)
+            || ', renewables ' || printf('%.0f', total_renewable) || ' MW' END AS message
+FROM a
+"""

@@ -18,6 +18,8 @@ CASES = [
     ("generation_backfill", landing.generation_backfill, landing.BACKFILLED_GENERATION_SQL),
     ("land_weather_archive", landing.land_weather_archive, landing.ARCHIVE_RADIATION_SQL),
     ("grid_anomaly_scan", monitoring.grid_anomaly_scan, monitoring.GRID_ANOMALIES_SQL),
+    ("grid_latest_status", monitoring.grid_latest_status, monitoring.LATEST_STATUS_SQL),
+    ("grid_alert_outbox", monitoring.grid_alert_outbox, monitoring.GRID_ALERTS_SQL),
     ("build_master_features", features.build_master_features, features.MASTER_FEATURES_SQL),
     ("export_features_csv", features.export_features_csv, features.MASTER_FEATURES_SQL),
     ("heal_serving_timeline", features.heal_serving_timeline, features.HEALED_TIMELINE_SQL),

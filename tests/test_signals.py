@@ -92,3 +92,23 @@ def test_ledger_equals_loop_on_random_signals(spark):
                 round(r.pnl, 6), r.status)
                for r in signals.trade_ledger(df, hold=hold).orderBy("trade_id").collect()]
         assert got == _loop_ledger(signal, prices, hold), trial
+
+
+def test_grid_alert_messages(spark):
+    from gridcast.jobs.monitoring import grid_alerts
+
+    rows = [("Z", dt.datetime(2026, 7, 1, 10), 678.5, 12345.5, 3.4567, "supply_shock"),
+            ("Z", dt.datetime(2026, 7, 1, 11), 2.675, -5.0, -4.125, "oversupply"),
+            ("Z", dt.datetime(2026, 7, 1, 12), 1.0, 1.0, 0.5, "normal")]
+    an = spark.createDataFrame(rows, "zone string, ts timestamp_ntz, total_renewable double, "
+                                     "residual_load double, z_score double, kind string")
+    zones = spark.createDataFrame([("Z", "Europe/Berlin")], "zone string, tz string")
+    got = {r.kind: r for r in grid_alerts(an, zones).collect()}
+    assert set(got) == {"supply_shock", "oversupply"}
+    shock = got["supply_shock"]
+    assert shock.local_time == "2026-07-01 12:00:00"
+    for part in ["2026-07-01 12:00:00", f"{3.4567:.2f}", f"{12345.5:.0f} MW", f"{678.5:.0f} MW"]:
+        assert part in shock.message
+    over = got["oversupply"]
+    for part in ["2026-07-01 13:00:00", f"{-4.125:.2f}", f"{2.675:.0f} MW"]:
+        assert part in over.message
