@@ -37,15 +37,26 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, schema: StructT
     again appends nothing.  ``month_of`` (a key column) names the time whose
     month partitions the table.  Returns the stored table.
     """
-    stored = read_stored(spark, path, schema)
     batch = _with_part(batch.select(*schema.fieldNames()), month_of)
-    months = batch.select(PART_COL).distinct()
-    stored_keys = _with_part(stored.select(*keys), month_of).join(months, PART_COL, "left_semi")
-    new = batch.join(stored_keys, [*keys, PART_COL], "left_anti")
-    new.write.mode("append").partitionBy(PART_COL).parquet(path)
+    if _exists(spark, path):
+        stored = read_stored(spark, path, schema)
+        months = batch.select(PART_COL).distinct()
+        stored_keys = _with_part(stored.select(*keys), month_of).join(months, PART_COL, "left_semi")
+        batch = batch.join(stored_keys, [*keys, PART_COL], "left_anti")
+    batch.write.mode("append").partitionBy(PART_COL).parquet(path)
     return read_stored(spark, path, schema)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists (through Hadoop's file system API)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    except Exception:
+        return True
+
+
 def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: StructType,
            keys: Sequence[str] = ("zone", "ts")) -> DataFrame:
     """Insert or replace rows by key: incoming rows win; untouched partitions stay as they are.
