@@ -55,18 +55,28 @@ def labelled(df: DataFrame) -> DataFrame:
     return df.where(F.col(schemas.TARGET).isNotNull())
 
 
+ROWS_PER_TRAINING_PARTITION = 10_000
+
+
 def fit(train: DataFrame, features: Sequence[str] = schemas.FEATURES, **params) -> PipelineModel:
     """Fit the forecaster on labelled rows (NULL features allowed).
 
-    The training means are one aggregate over the training rows.
+    The training means are one aggregate over the training rows.  Boosting
+    runs several small jobs per tree, so the training rows are spread over
+    one partition per ``ROWS_PER_TRAINING_PARTITION`` rows, up to the
+    cluster's parallelism: enough tasks to use every core on large data,
+    and few enough that task start-up does not dominate on small data.
     """
-    data = labelled(train).select(*features, schemas.TARGET).persist()
+    rows = labelled(train).select(*features, schemas.TARGET)
+    stats = rows.agg(F.count("*").alias("_n"),
+                     *[F.avg(F.col(c).cast("double")).alias(c) for c in features]).first()
+    if not stats["_n"]:
+        raise EmptyTrainingSet("no labelled rows to fit on")
+    means = {c: stats[c] for c in features}
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(parallelism, -(-stats["_n"] // ROWS_PER_TRAINING_PARTITION)))
+    data = rows.repartition(parts).persist()
     try:
-        stats = data.agg(F.count("*").alias("_n"),
-                         *[F.avg(F.col(c).cast("double")).alias(c) for c in features]).first()
-        if not stats["_n"]:
-            raise EmptyTrainingSet("no labelled rows to fit on")
-        means = {c: stats[c] for c in features}
         return build_pipeline(features, means, **params).fit(data)
     finally:
         data.unpersist()
