@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gridcast import schemas
 from gridcast.models import forecaster
@@ -49,39 +49,74 @@ def _zones_of(batch: DataFrame) -> DataFrame:
 
 
 # ---- landing streams -----------------------------------------------------------------
+def _month_start(c: F.Column) -> F.Column:
+    return F.date_trunc("month", c).cast("timestamp_ntz")
+
+
+def rebuild_tail(kept: DataFrame, batch_keys: DataFrame, key_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The kept rows needed to rebuild each touched zone from the month of its earliest batch key on.
+
+    A slot only depends on the latest kept row at or before it, so the
+    months before that month are unchanged; the rebuild needs the kept rows
+    from the month's start on plus the single last kept row before it.
+    Returns (rows, per-zone month start).
+    """
+    start = batch_keys.groupBy("zone").agg(_month_start(F.min("ts")).alias("_from"))
+    k = kept.join(start, "zone")
+    after = k.where(F.col("ts") >= F.col("_from")).drop("_from")
+    before = (k.where(F.col("ts") < F.col("_from")).groupBy("zone")
+              .agg(F.max_by(F.struct("ts", *key_cols), "ts").alias("r")).select("zone", "r.*"))
+    return after.unionByName(before), start
+
+
+def _write_tail(rebuilt: DataFrame, start: DataFrame, out_path: str) -> None:
+    """Replace the (zone, month) partitions of the landed table from each zone's rebuild month on."""
+    tail = (rebuilt.join(start, "zone").where(F.col("ts") >= F.col("_from")).drop("_from")
+            .withColumn(store.PART_COL, F.date_format("ts", "yyyy-MM")))
+    (tail.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("zone", store.PART_COL).parquet(out_path))
+
+
 def land_readings_batch(spark: SparkSession, root: str, value_col: str) -> Callable[[DataFrame, int], None]:
-    """Micro-batch function: keep first arrivals, then rebuild the touched zones' stored grid."""
+    """Micro-batch function: keep first arrivals, then rebuild the touched months of the stored grid.
+
+    Replaying a micro-batch gives the same tables: the appended keys are
+    skipped and the rebuild range follows from the batch's keys, new or not.
+    """
     kept_path, out_path = f"{root}/kept_readings", f"{root}/landed"
-    schema = schemas._s(("zone", schemas.S), ("ts", schemas.T), (value_col, schemas.D))
 
     def apply(batch: DataFrame, epoch: int) -> None:
         first = tsops.keep_first(nan_to_null(batch, ["value"]), ["zone", "ts"], ["arrival"], ["value", "arrival"])
         kept = store.append_new(spark, first, kept_path, KEPT_READINGS)
-        touched = kept.join(_zones_of(batch), "zone", "left_semi")
-        rebuilt = tsops.resample_ffill(touched.select("zone", "ts", F.col("value").alias(value_col)), [value_col])
-        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("zone").parquet(out_path))
+        rows, start = rebuild_tail(kept, first.select("zone", "ts"), ["value", "arrival"])
+        rebuilt = tsops.resample_ffill(rows.select("zone", "ts", F.col("value").alias(value_col)), [value_col])
+        _write_tail(rebuilt, start, out_path)
 
     return apply
 
 
 def land_generation_batch(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
+    """Micro-batch function of the generation stream: first arrival per (zone, ts, fuel), touched months rebuilt."""
     kept_path, out_path = f"{root}/kept_readings", f"{root}/landed"
 
     def apply(batch: DataFrame, epoch: int) -> None:
         first = tsops.keep_first(nan_to_null(batch, ["mw"]), ["zone", "ts", "fuel"], ["arrival", "ordinal"],
                                  ["mw", "arrival", "ordinal"])
         kept = store.append_new(spark, first, kept_path, KEPT_GENERATION, ["zone", "ts", "fuel"])
-        touched = kept.join(_zones_of(batch), "zone", "left_semi").withColumn("measure", F.lit(""))
-        rebuilt = landing.land_generation(touched)
-        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("zone").parquet(out_path))
+        start = first.groupBy("zone").agg(_month_start(F.min("ts")).alias("_from"))
+        k = kept.join(start, "zone")
+        last_before = k.where(F.col("ts") < F.col("_from")).groupBy("zone").agg(F.max("ts").alias("ts"))
+        rows = (k.where(F.col("ts") >= F.col("_from")).drop("_from")
+                .unionByName(k.join(last_before, ["zone", "ts"], "left_semi").drop("_from")))
+        periods = landing.generation_periods(rows.withColumn("measure", F.lit("")))
+        _write_tail(tsops.resample_ffill(periods, schemas.FUEL_COLUMNS), start, out_path)
 
     return apply
 
 
 def _read_landed(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    return read_parquet(spark, f"{root}/landed", schema).select(*schema.fieldNames())
+    full = StructType(schema.fields + [StructField(store.PART_COL, StringType(), True)])
+    return read_parquet(spark, f"{root}/landed", full).select(*schema.fieldNames())
 
 
 def stream_land(spark: SparkSession, source: str, kind: str, root: str | None = None,
