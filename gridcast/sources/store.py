@@ -61,6 +61,9 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: StructType,
            keys: Sequence[str] = ("zone", "ts")) -> DataFrame:
     """Insert or replace rows by key: incoming rows win; untouched partitions stay as they are.
 
+    This is the one writer that replaces files of the table at ``path`` (the
+    touched month partitions); that replacement is what an upsert is for.
+
     ``batch`` must already hold one row per key.  The touched partitions are
     merged into a fresh staging folder under the shared folder first (a table
     cannot be overwritten while it is read), then copied over the stored

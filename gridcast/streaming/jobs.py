@@ -44,10 +44,6 @@ def run_stream(spark: SparkSession, source: str, schema: StructType,
     start_stream(spark, source, schema, apply, checkpoint, max_files_per_trigger).awaitTermination()
 
 
-def _zones_of(batch: DataFrame) -> DataFrame:
-    return batch.select("zone").distinct()
-
-
 # ---- landing streams -----------------------------------------------------------------
 def _month_start(c: F.Column) -> F.Column:
     return F.date_trunc("month", c).cast("timestamp_ntz")
