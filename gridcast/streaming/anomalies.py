@@ -67,6 +67,21 @@ def drop_late(batch: DataFrame, mark: dt.datetime | None, delay: dt.timedelta) -
     return batch.join(hw, "arrival").where(ok).drop("hw")
 
 
+WINDOW = 96
+
+
+def _tail(kept: DataFrame, start: DataFrame) -> DataFrame:
+    """Kept readings of each zone from its ``_from`` time on, plus every reading at the last ts before it.
+
+    Zones without a ``_from`` (nothing emitted yet) keep all their readings.
+    """
+    k = kept.join(start.select("zone", "_from"), "zone", "left")
+    keep_all = F.col("_from").isNull() | (F.col("ts") >= F.col("_from"))
+    last_before = (k.where(~keep_all).groupBy("zone").agg(F.max("ts").alias("ts")))
+    return (k.where(keep_all).drop("_from")
+            .unionByName(k.join(last_before, ["zone", "ts"], "left_semi").drop("_from")))
+
+
 class GridAnomalyStream:
     """State and micro-batch functions of the streaming anomaly monitor under ``root``."""
 
@@ -98,20 +113,35 @@ class GridAnomalyStream:
         self._set_mark("generation", batch)
 
     def emit(self, zones: DataFrame | None, final: bool) -> None:
-        """Append the finished slots of the given zones (all slots when ``final``)."""
-        gen = read_parquet(self.spark, self._p("generation_kept"), KEPT_GENERATION)
-        load = read_parquet(self.spark, self._p("load_kept"), KEPT_READINGS)
+        """Append the finished slots of the given zones (all slots when ``final``).
+
+        Only slots after a zone's last emitted slot are scored.  The landed
+        grids are gap-free, so the 95 rows before the first such slot are the
+        95 quarter hours before it; the kept readings from there on, plus the
+        last one before, are all the scan needs.
+        """
+        spark = self.spark
+        gen = read_parquet(spark, self._p("generation_kept"), KEPT_GENERATION)
+        load = read_parquet(spark, self._p("load_kept"), KEPT_READINGS)
         if zones is not None:
             gen, load = gen.join(zones, "zone", "left_semi"), load.join(zones, "zone", "left_semi")
+        done = store.read_stored(spark, self._p("anomalies"), ANOMALY_SCHEMA)
+        start = done.groupBy("zone").agg(
+            (F.max("ts") + F.expr("INTERVAL 15 MINUTES")).alias("_emit_from"),
+            (F.max("ts") + F.expr("INTERVAL 15 MINUTES") - F.expr(f"INTERVAL {15 * (WINDOW - 1)} MINUTES"))
+            .alias("_from"))
+        gen, load = _tail(gen, start), _tail(load, start)
         landed_gen = landing.land_generation(gen.withColumn("measure", F.lit("")))
         landed_load = tsops.resample_ffill(load.select("zone", "ts", F.col("value").alias("load_mw")), ["load_mw"])
-        scan = grid.grid_anomalies(landed_gen, landed_load)
+        scan = (grid.grid_anomalies(landed_gen, landed_load, WINDOW).join(start, "zone", "left")
+                .where(F.col("_emit_from").isNull() | (F.col("ts") >= F.col("_emit_from")))
+                .drop("_emit_from", "_from"))
         if not final:
             gm, lm = self.mark("generation"), self.mark("load")
             if gm is None or lm is None:
                 return
             scan = scan.where(F.col("ts") < F.lit(min(gm, lm) - self.delay).cast("timestamp_ntz"))
-        store.append_new(self.spark, scan, self._p("anomalies"), ANOMALY_SCHEMA)
+        store.append_new(spark, scan, self._p("anomalies"), ANOMALY_SCHEMA)
 
     def result(self) -> DataFrame:
         return store.read_stored(self.spark, self._p("anomalies"), ANOMALY_SCHEMA)

@@ -86,3 +86,31 @@ def test_stream_hourly_snapshot_equals_batch(spark):
     want = streams.hourly_snapshot(master).collect()
     ok, msg = rows_equal(got.collect(), want)
     assert ok, msg
+
+
+def test_stream_grid_anomalies_equals_batch_rule(spark):
+    """Generation and load arrive in several files each, with a restart; late readings are dropped."""
+    from gridcast.jobs import streams as stream_jobs
+    from gridcast.streaming.anomalies import stream_grid_anomalies
+
+    gen_src, load_src = tempfile.mkdtemp(prefix="gen-"), tempfile.mkdtemp(prefix="load-")
+    _split_by_arrival(spark, "generation_readings", 4, gen_src)
+    _split_by_arrival(spark, "load_readings", 4, load_src)
+    root = tempfile.mkdtemp(prefix="anom-root-")
+    staged_gen, staged_load = tempfile.mkdtemp(prefix="sg-"), tempfile.mkdtemp(prefix="sl-")
+
+    def stage(src, dst, names):
+        for n in names:
+            f = [x for x in os.listdir(os.path.join(src, n)) if x.endswith(".parquet")][0]
+            os.symlink(os.path.join(src, n, f), os.path.join(dst, f"{n}.parquet"))
+
+    g, ld = sorted(os.listdir(gen_src)), sorted(os.listdir(load_src))
+    stage(gen_src, staged_gen, g[:2])
+    stage(load_src, staged_load, ld[:2])
+    stream_grid_anomalies(spark, staged_gen, staged_load, root=root, max_files_per_trigger=1, finish=False)
+    stage(gen_src, staged_gen, g[2:])
+    stage(load_src, staged_load, ld[2:])
+    got = stream_grid_anomalies(spark, staged_gen, staged_load, root=root, max_files_per_trigger=1)
+    want = duck(data_dir("sf0.001")).execute(stream_jobs.STREAMED_ANOMALIES_SQL).fetchall()
+    ok, msg = rows_equal(got.collect(), want)
+    assert ok, msg
