@@ -6,7 +6,7 @@ Runs on the smallest tables and on the odd tables (nulls, repeated rows and keys
 import pytest
 
 from conftest import data_dir, duck, rows_equal
-from gridcast.jobs import features, landing, monitoring, quality
+from gridcast.jobs import features, landing, monitoring, quality, streams
 
 CASES = [
     ("land_day_ahead_prices", landing.land_day_ahead_prices, landing.LANDED_PRICES_SQL),
@@ -31,6 +31,14 @@ CASES = [
     ("price_ledger_today", quality.price_ledger_today, quality.PRICE_LEDGER_SQL),
     ("parse_news_labels", quality.parse_news_labels, quality.PARSED_LABELS_SQL),
     ("validate_forecast_requests", quality.validate_forecast_requests, quality.VALIDATED_REQUESTS_SQL),
+    ("null_profile", quality.null_profile, quality.NULL_PROFILE_SQL),
+    ("stream_land_prices", streams.stream_land_prices, landing.LANDED_PRICES_SQL),
+    ("stream_land_actual_load", streams.stream_land_actual_load, landing.LANDED_LOAD_SQL),
+    ("stream_land_generation_mix", streams.stream_land_generation_mix, landing.LANDED_GENERATION_SQL),
+    ("stream_land_weather", streams.stream_land_weather, landing.LANDED_WEATHER_SQL),
+    ("stream_upsert_prices", streams.stream_upsert_prices, landing.UPSERTED_PRICES_SQL),
+    ("stream_hourly_snapshot", streams.stream_hourly_snapshot, streams.HOURLY_SNAPSHOT_SQL),
+    ("stream_grid_anomalies", streams.stream_grid_anomalies, streams.STREAMED_ANOMALIES_SQL),
 ]
 
 
