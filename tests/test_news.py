@@ -8,7 +8,7 @@ from conftest import data_dir
 from gridcast.jobs import news
 
 
-def _reference(feeds, n=3):
+def _python_headlines(feeds, n=3):
     out = set()
     for f in feeds:
         if f.xml is None:
@@ -32,7 +32,7 @@ def _reference(feeds, n=3):
 def test_headlines_match_python_parser(spark, folder):
     feeds = spark.read.parquet(f"{data_dir(folder)}/news_feeds.parquet")
     got = {(r.feed_id, r.item_pos, r.headline) for r in news.land_news_headlines(spark, data_dir(folder)).collect()}
-    want = _reference(feeds.collect())
+    want = _python_headlines(feeds.collect())
     assert got == want, (len(got), len(want), sorted(got ^ want)[:3])
 
 
