@@ -73,7 +73,10 @@ def fit(train: DataFrame, features: Sequence[str] = schemas.FEATURES, **params)
     if not stats["_n"]:
         raise EmptyTrainingSet("no labelled rows to fit on")
     means = {c: stats[c] for c in features}
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    try:
+        parallelism = train.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext handle
+        parallelism = int(train.sparkSession.conf.get("spark.default.parallelism", "8"))
     parts = max(1, min(parallelism, -(-stats["_n"] // ROWS_PER_TRAINING_PARTITION)))
     data = rows.repartition(parts).persist()
     try:
