@@ -365,3 +365,11 @@ SELECT zone, ts, solar_irradiance FROM (
   WHERE ts IS NOT NULL)
 WHERE rn = 1
 """
+
+QUARANTINED_WEATHER_SQL = """
+SELECT * FROM weather_packed
+WHERE NOT coalesce(interval_s > 0 AND end_s > start_s AND (end_s - start_s) % interval_s = 0
+    AND len(temperature_2m) = (end_s - start_s) // interval_s
+    AND len(wind_speed_10m) = (end_s - start_s) // interval_s
+    AND len(shortwave_radiation) = (end_s - start_s) // interval_s, false)
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("land_actual_load", landing.land_actual_load, landing.LANDED_LOAD_SQL),
     ("land_generation_mix", landing.land_generation_mix, landing.LANDED_GENERATION_SQL),
     ("land_weather_packed", landing.land_weather_packed, landing.LANDED_WEATHER_SQL),
+    ("weather_quarantine", landing.weather_quarantine, landing.QUARANTINED_WEATHER_SQL),
     ("upsert_day_ahead_prices", landing.upsert_day_ahead_prices, landing.UPSERTED_PRICES_SQL),
     ("price_catch_up", landing.price_catch_up, landing.CAUGHT_UP_PRICES_SQL),
     ("generation_backfill", landing.generation_backfill, landing.BACKFILLED_GENERATION_SQL),
