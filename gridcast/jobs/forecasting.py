@@ -127,7 +127,7 @@ def cv_folds(job: Job, k: int = 5) -> DataFrame:
         test = lab.where((F.col("ts") >= lit_ts(lo)) & (F.col("ts") <= lit_ts(hi)))
         model = fitted(job, f"cv{k}-fold{fold}", train)
         m = metrics.evaluate(forecaster.score(model, test))
-        row = (m.crossJoin(train.agg(F.count("*").alias("train_rows")))
+        row = (m.withColumn("train_rows", F.lit(train.count()).cast("bigint"))
                .select(F.lit(fold).cast("int").alias("fold"), "train_rows", "test_rows",
                        lit_ts(lo).alias("test_start"), lit_ts(hi).alias("test_end"),
                        "mae", "rmse", "directional_accuracy"))
@@ -152,7 +152,7 @@ def evaluate_forecaster_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit on all but the last 30 days of labelled rows; score quality on those 30 days."""
     train, test, model = holdout(Job(spark, sf_dir))
     m = metrics.evaluate(forecaster.score(model, test))
-    return (m.crossJoin(train.agg(F.count("*").alias("train_rows")))
+    return (m.withColumn("train_rows", F.lit(train.count()).cast("bigint"))
             .select("train_rows", "test_rows", "mae", "rmse", "r_squared", "smape",
                     "directional_accuracy", "moved_accuracy", "signal_win_rate"))
 
@@ -212,6 +212,6 @@ def stress_period_evaluation(spark: SparkSession, sf_dir: str, start=None, end=N
 
     model = fitted(job, f"stress-{start:%Y%m%d}-{end:%Y%m%d}", train, STRESS_FEATURES)
     m = metrics.evaluate(forecaster.score(model, test))
-    res = (m.crossJoin(train.agg(F.count("*").alias("train_rows")))
+    res = (m.withColumn("train_rows", F.lit(train.count()).cast("bigint"))
            .select("train_rows", "test_rows", "mae", "directional_accuracy"))
     return res
