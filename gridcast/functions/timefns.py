@@ -81,6 +81,15 @@ def calendar_columns(local_ts: Column) -> dict[str, Column]:
     }
 
 
+def regime_flags(local_ts: Column, cutover: str, peak_hours: tuple[int, int]) -> dict[str, Column]:
+    """``is_15min_era`` from the local cutover on; ``is_peak_solar_window`` for local hours lo..hi (to hi:45)."""
+    lo, hi = peak_hours
+    return {
+        "is_15min_era": (local_ts >= F.lit(cutover).cast("timestamp_ntz")).cast("int"),
+        "is_peak_solar_window": F.hour(local_ts).between(lo, hi).cast("int"),
+    }
+
+
 def hhmm(ts: Column) -> Column:
     return F.date_format(ts, "HH:mm")
 

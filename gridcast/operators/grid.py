@@ -24,6 +24,18 @@ def renewable_features(df: DataFrame) -> DataFrame:
     })
 
 
+def solar_features(solar: F.Column, load: F.Column) -> dict[str, F.Column]:
+    """``solar / (load + 1)`` and ``solar`` squared; NULL where a part is NULL or the divisor is 0.
+
+    The master table passes irradiance and ``residual + total`` as load; the
+    stress rebuild passes solar generation and the actual load.
+    """
+    return {
+        "solar_penetration_ratio": F.try_divide(solar, load + F.lit(1.0)),
+        "solar_squared": solar * solar,
+    }
+
+
 def classify_anomaly(z: F.Column, threshold: float = 3.0) -> F.Column:
     """'supply_shock' above +threshold, 'oversupply' below -threshold, else 'normal' (NULL too)."""
     return (F.when(z > threshold, F.lit(SHOCK))

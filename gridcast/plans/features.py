@@ -46,7 +46,7 @@ def price_features(prices: DataFrame, zones: DataFrame, era_start: str = ERA_STA
         "zone", "ts", "local_ts", "price_eur_mwh",
         *[c.alias(k) for k, c in tf.calendar_columns(loc).items()],
         tf.is_holiday(F.to_date(loc)).alias("is_holiday"),
-        (loc >= F.lit(era_start).cast("timestamp_ntz")).cast("int").alias("is_15min_era"),
+        tf.regime_flags(loc, era_start, PEAK_SOLAR_HOURS)["is_15min_era"].alias("is_15min_era"),
         *[c.alias(k) for k, c in w_cols.items()],
     )
 
@@ -75,13 +75,10 @@ def master_features(prices: DataFrame, generation: DataFrame, load: DataFrame, w
     fill_cols = [c for c in schemas.FEATURES if c not in ("solar_penetration_ratio", "solar_squared",
                                                           "is_peak_solar_window")]
     filled = tsops.ffill_limit(joined, fill_cols, fill_limit)
-    irr = F.col("solar_irradiance")
-    lo, hi = peak_hours
+    load = F.col("residual_load") + F.col("total_renewable")
     feats = filled.withColumns({
-        "solar_penetration_ratio": F.try_divide(
-            irr, F.col("residual_load") + F.col("total_renewable") + F.lit(1.0)),
-        "solar_squared": irr * irr,
-        "is_peak_solar_window": F.hour("local_ts").between(lo, hi).cast("int"),
+        **gridops.solar_features(F.col("solar_irradiance"), load),
+        "is_peak_solar_window": tf.regime_flags(F.col("local_ts"), era_start, peak_hours)["is_peak_solar_window"],
         schemas.TARGET: tsops.lead_rows("price_eur_mwh", HORIZON),
     })
     required = [*LAGS, "volatility_24h", "temperature_2m", "wind_speed_10m", "solar_irradiance"]

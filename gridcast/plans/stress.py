@@ -12,8 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from gridcast import schemas
+from gridcast.functions import timefns as tf
+from gridcast.operators import grid
 from gridcast.operators import timeseries as tsops
-from gridcast.plans.features import FILL_LIMIT, HORIZON, PEAK_SOLAR_HOURS, with_local_time
+from gridcast.plans.features import ERA_START, FILL_LIMIT, HORIZON, PEAK_SOLAR_HOURS, with_local_time
 from gridcast.sources import landing
 from gridcast.sources.readers import nan_to_null
 
@@ -58,12 +60,11 @@ def stress_features(price_readings: DataFrame, load_readings: DataFrame, generat
     cols = ["price_eur_mwh", "load_mw", *schemas.FUEL_COLUMNS, "solar_irradiance"]
     df = tsops.ffill_limit(df, cols, FILL_LIMIT).where(F.col("price_eur_mwh").isNotNull())
     df = with_local_time(df, zones)
-    lo, hi = PEAK_SOLAR_HOURS
     df = df.withColumns({
         "total_renewable": F.col("solar") + F.col("wind_onshore") + F.col("wind_offshore"),
-        "solar_penetration_ratio": F.try_divide(F.col("solar"), F.col("load_mw") + 1),
-        "solar_squared": F.col("solar") * F.col("solar"),
-        "is_peak_solar_window": F.hour("local_ts").between(lo, hi).cast("int"),
+        **grid.solar_features(F.col("solar"), F.col("load_mw")),
+        "is_peak_solar_window": tf.regime_flags(F.col("local_ts"), ERA_START, PEAK_SOLAR_HOURS)[
+            "is_peak_solar_window"],
         schemas.TARGET: tsops.lead_rows("price_eur_mwh", HORIZON),
     })
     return df.select("zone", "ts", *STRESS_FEATURES, schemas.TARGET).dropna()
