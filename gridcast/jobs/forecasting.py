@@ -120,12 +120,27 @@ def top_feature_importance(spark: SparkSession, sf_dir: str, k: int = 10) -> Dat
 
 
 def cv_folds(job: Job, k: int = 5) -> DataFrame:
+    """Per-fold metrics of expanding chronological folds.
+
+    The fold models are fitted side by side from a thread pool (as Spark ML's
+    own cross-validator does): a boosted-tree fit is a long chain of small
+    jobs, so concurrent fits keep the cluster busy between each other's jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     lab = labelled_master(job)
+    folds = splits.expanding_folds(lab, k)
+
+    def fit_fold(fold_lo):
+        fold, lo = fold_lo
+        return fitted(job, f"cv{k}-fold{fold}", lab.where(F.col("ts") < lit_ts(lo)))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(folds))) as pool:
+        models = list(pool.map(fit_fold, [(f, lo) for f, lo, _ in folds]))
     out = None
-    for fold, lo, hi in splits.expanding_folds(lab, k):
+    for (fold, lo, hi), model in zip(folds, models):
         train = lab.where(F.col("ts") < lit_ts(lo))
         test = lab.where((F.col("ts") >= lit_ts(lo)) & (F.col("ts") <= lit_ts(hi)))
-        model = fitted(job, f"cv{k}-fold{fold}", train)
         m = metrics.evaluate(forecaster.score(model, test))
         row = (m.withColumn("train_rows", F.lit(train.count()).cast("bigint"))
                .select(F.lit(fold).cast("int").alias("fold"), "train_rows", "test_rows",
