@@ -180,22 +180,30 @@ METRICS_DOC_SCHEMA = (
 
 
 def metrics_document(spark: SparkSession, sf_dir: str, as_of=None) -> DataFrame:
-    """One metrics document per zone, written as JSON and read back under its schema."""
+    """One metrics document per zone, written as JSON and read back under its schema.
+
+    Its three fits (the 80 % split, the position backtest, the 30-day signal
+    backtest) run side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from gridcast.jobs import trading
 
     job = Job(spark, sf_dir)
     as_of = as_of or job.clock()
     lab = labelled_master(job)
     cut = splits.fraction_cut(lab, 0.8)
-    model = fitted(job, "first-80pct", lab.where(F.col("ts") < lit_ts(cut)))
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        f_model = pool.submit(fitted, job, "first-80pct", lab.where(F.col("ts") < lit_ts(cut)))
+        f_pos = pool.submit(trading.position_summary, job)
+        f_sheet = pool.submit(trading.tear_sheet_of, job)
+        model, pos, sheet = f_model.result(), f_pos.result(), f_sheet.result().select("zone", "sharpe")
     test = forecaster.score(model, lab.where(F.col("ts") >= lit_ts(cut)))
     pm = metrics.evaluate(test, ["zone"]).select(
         "zone", F.struct(
             F.round("rmse", 2).alias("RMSE_EUR_MWh"), F.round("mae", 2).alias("MAE_EUR_MWh"),
             F.round("smape", 2).alias("sMAPE_Pct"),
             F.round("directional_accuracy", 2).alias("Directional_Accuracy_Pct")).alias("predictive_metrics"))
-    pos = trading.position_summary(job)
-    sheet = trading.tear_sheet_of(job).select("zone", "sharpe")
     fin = (pm.select("zone").join(pos, "zone", "left").join(sheet, "zone", "left")
            .select("zone", F.struct(F.col("total_profit").alias("Total_OOS_Profit_EUR"),
                                     F.col("win_rate").alias("Hit_Ratio_Pct"),
