@@ -1 +1 @@
-"""Functions of gridcast."""
+"""Column expressions: local time and calendar, text messages, JSON payload checks."""

@@ -1 +1 @@
-"""Models of gridcast."""
+"""The day-ahead price forecaster (Spark ML pipeline)."""

@@ -1 +1 @@
-"""Operators of gridcast."""
+"""Reusable DataFrame operators: time-series regularisation, grid anomalies, signals and ledgers, metrics, splits, retrieval."""

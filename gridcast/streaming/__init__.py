@@ -1 +1 @@
-"""Streaming of gridcast."""
+"""Structured Streaming jobs: landing, upsert, hourly snapshot, grid anomalies, trade alerts."""
