@@ -7,7 +7,8 @@ from pyspark.sql import Column, functions as F
 from gridcast.functions.timefns import fmt
 
 
-def _s(x: Column, d: int) -> Column:
+def fmt_or_na(x: Column, d: int) -> Column:
+    """``x`` with ``d`` decimals, or 'n/a' when it is NULL."""
     return F.coalesce(fmt(x, d), F.lit("n/a"))
 
 
@@ -15,11 +16,11 @@ def grid_alert_message() -> Column:
     """Message of a grid alert row (local_time, kind, z_score, residual_load, total_renewable)."""
     shock = F.concat(
         F.lit("SUPPLY SHOCK at "), F.col("local_time"), F.lit(": residual load z-score "),
-        _s(F.col("z_score"), 2), F.lit(", residual load "), _s(F.col("residual_load"), 0),
-        F.lit(" MW, renewables "), _s(F.col("total_renewable"), 0), F.lit(" MW"))
+        fmt_or_na(F.col("z_score"), 2), F.lit(", residual load "), fmt_or_na(F.col("residual_load"), 0),
+        F.lit(" MW, renewables "), fmt_or_na(F.col("total_renewable"), 0), F.lit(" MW"))
     over = F.concat(
         F.lit("OVERSUPPLY at "), F.col("local_time"), F.lit(": residual load z-score "),
-        _s(F.col("z_score"), 2), F.lit(", renewables "), _s(F.col("total_renewable"), 0),
+        fmt_or_na(F.col("z_score"), 2), F.lit(", renewables "), fmt_or_na(F.col("total_renewable"), 0),
         F.lit(" MW"))
     return F.when(F.col("kind") == "supply_shock", shock).otherwise(over)
 
@@ -28,8 +29,8 @@ def trade_alert_message() -> Column:
     """Message of a trade alert (delivery_block, entry_price, predicted_exit, spread_value)."""
     return F.concat(
         F.lit("BUY 10 MWh for delivery "), F.col("delivery_block"), F.lit(": entry "),
-        _s(F.col("entry_price"), 2), F.lit(" EUR/MWh, predicted exit "), _s(F.col("predicted_exit"), 2),
-        F.lit(" EUR/MWh, expected spread value "), _s(F.col("spread_value"), 2), F.lit(" EUR"))
+        fmt_or_na(F.col("entry_price"), 2), F.lit(" EUR/MWh, predicted exit "), fmt_or_na(F.col("predicted_exit"), 2),
+        F.lit(" EUR/MWh, expected spread value "), fmt_or_na(F.col("spread_value"), 2), F.lit(" EUR"))
 
 
 def event_narrative(local_ts: Column) -> Column:

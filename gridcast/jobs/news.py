@@ -134,8 +134,8 @@ def scenario_texts(snapshot: DataFrame, heads: DataFrame, zones: DataFrame, n_ne
     z = zones.select("zone").join(snapshot, "zone", "left").join(recent, "zone", "left")
     market = F.when(
         F.col("price_eur_mwh").isNotNull(),
-        F.concat(F.lit("Current price "), text._s(F.col("price_eur_mwh"), 2), F.lit(" EUR/MWh, renewables "),
-                 text._s(F.col("total_renewable"), 0), F.lit(" MW, load "), text._s(F.col("load_mw"), 0),
+        F.concat(F.lit("Current price "), text.fmt_or_na(F.col("price_eur_mwh"), 2), F.lit(" EUR/MWh, renewables "),
+                 text.fmt_or_na(F.col("total_renewable"), 0), F.lit(" MW, load "), text.fmt_or_na(F.col("load_mw"), 0),
                  F.lit(" MW.")),
     ).otherwise(F.lit("No current market snapshot is available."))
     news = F.coalesce(F.concat(F.lit(" Recent headlines: "), F.col("news")),

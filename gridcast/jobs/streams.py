@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcast.jobs.common import Job
 from gridcast.jobs.features import master_table
 from gridcast.jobs.forecasting import model_all
+from gridcast.sources.outbox import TRADE_ALERT_SCHEMA
 from gridcast.streaming import jobs as streams
 
 
@@ -70,17 +71,12 @@ def stream_trade_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     master_table(job)
     cols = ["zone", "ts", "delivery_block", "entry_price", "predicted_exit", "spread_value"]
     if model_all(job) is None:
-        return spark.createDataFrame([], outbox_schema()).select(*cols)
+        return spark.createDataFrame([], TRADE_ALERT_SCHEMA).select(*cols)
     out = streams.stream_trade_alerts(spark, job.path("master_features"), job.path("models/price_forecaster"),
                                       job.read("market_zones"))
     return out.select(*cols)
 
 
-def outbox_schema():
-    from gridcast.sources.outbox import TRADE_ALERT_SCHEMA
-
-    return TRADE_ALERT_SCHEMA
-
 
 def stream_grid_anomalies(spark: SparkSession, sf_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score grid slots as generation and load readings stream in; late readings (2 hours) are dropped."""

@@ -16,34 +16,35 @@ from pyspark.sql.types import (
 )
 
 
-def _s(*fields):
+def struct_of(*fields):
+    """A schema of nullable fields from (name, type) pairs."""
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
 S, D, I, L, T = StringType(), DoubleType(), IntegerType(), LongType(), TimestampNTZType()
 
 # ---- landing tables (raw payloads as received) --------------------------------
-MARKET_ZONES = _s(
+MARKET_ZONES = struct_of(
     ("zone", S), ("zone_name", S), ("tz", S), ("latitude", D), ("longitude", D),
     ("fuels", ArrayType(S)),
 )
-PRICE_READINGS = _s(("zone", S), ("ts", T), ("value", D), ("arrival", L))
-LOAD_READINGS = _s(("zone", S), ("ts", T), ("value", D), ("arrival", L))
-GENERATION_READINGS = _s(
+PRICE_READINGS = struct_of(("zone", S), ("ts", T), ("value", D), ("arrival", L))
+LOAD_READINGS = struct_of(("zone", S), ("ts", T), ("value", D), ("arrival", L))
+GENERATION_READINGS = struct_of(
     ("zone", S), ("ts", T), ("fuel", S), ("measure", S), ("ordinal", I), ("mw", D), ("arrival", L),
 )
-WEATHER_PACKED = _s(
+WEATHER_PACKED = struct_of(
     ("zone", S), ("start_s", L), ("end_s", L), ("interval_s", I),
     ("temperature_2m", ArrayType(D)), ("wind_speed_10m", ArrayType(D)),
     ("shortwave_radiation", ArrayType(D)), ("fetch_id", L), ("fetched_at", T),
 )
-WEATHER_ARCHIVE = _s(("doc_id", L), ("zone", S), ("fetched_at", T), ("body", S))
-NEWS_FEEDS = _s(("feed_id", L), ("zone", S), ("fetched_at", T), ("xml", S))
-CLASSIFIER_RESPONSES = _s(
+WEATHER_ARCHIVE = struct_of(("doc_id", L), ("zone", S), ("fetched_at", T), ("body", S))
+NEWS_FEEDS = struct_of(("feed_id", L), ("zone", S), ("fetched_at", T), ("xml", S))
+CLASSIFIER_RESPONSES = struct_of(
     ("response_id", L), ("feed_id", L), ("item_pos", I), ("headline", S),
     ("requested_at", T), ("body", S),
 )
-FORECAST_REQUESTS = _s(("request_id", L), ("zone", S), ("received_at", T), ("body", S))
+FORECAST_REQUESTS = struct_of(("request_id", L), ("zone", S), ("received_at", T), ("body", S))
 
 LANDING = {
     "market_zones": MARKET_ZONES,
@@ -63,10 +64,10 @@ FUEL_COLUMNS = ["wind_onshore", "wind_offshore", "solar", "nuclear", "fossil_gas
 # (case and spaces included), in column order.
 FUEL_NAMES = ["Wind Onshore", "Wind Offshore", "Solar", "Nuclear", "Fossil Gas", "Fossil Hard coal"]
 
-DAY_AHEAD_PRICES = _s(("zone", S), ("ts", T), ("price_eur_mwh", D))
-ACTUAL_LOAD = _s(("zone", S), ("ts", T), ("load_mw", D))
-GENERATION_MIX = _s(("zone", S), ("ts", T), *[(c, D) for c in FUEL_COLUMNS])
-WEATHER_DATA = _s(
+DAY_AHEAD_PRICES = struct_of(("zone", S), ("ts", T), ("price_eur_mwh", D))
+ACTUAL_LOAD = struct_of(("zone", S), ("ts", T), ("load_mw", D))
+GENERATION_MIX = struct_of(("zone", S), ("ts", T), *[(c, D) for c in FUEL_COLUMNS])
+WEATHER_DATA = struct_of(
     ("zone", S), ("ts", T), ("temperature_2m", D), ("wind_speed_10m", D), ("solar_irradiance", D),
 )
 
@@ -81,7 +82,7 @@ TARGET = "target_price_24h_ahead"
 INT_FEATURES = {"hour", "minute", "day_of_week", "month", "is_holiday", "is_15min_era",
                 "is_peak_solar_window"}
 
-MASTER_FEATURES = _s(
+MASTER_FEATURES = struct_of(
     ("zone", S), ("ts", T),
     *[(c, I if c in INT_FEATURES else D) for c in FEATURES],
     (TARGET, D),

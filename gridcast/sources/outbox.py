@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridcast.schemas import _s, D, S, T
+from gridcast.schemas import D, S, T, struct_of
 from gridcast.sources import store
 
-GRID_ALERT_SCHEMA = _s(("zone", S), ("ts", T), ("kind", S), ("local_time", S), ("z_score", D),
-                       ("message", S))
-TRADE_ALERT_SCHEMA = _s(("zone", S), ("ts", T), ("delivery_block", S), ("entry_price", D),
-                        ("predicted_exit", D), ("spread_value", D), ("message", S))
+GRID_ALERT_SCHEMA = struct_of(("zone", S), ("ts", T), ("kind", S), ("local_time", S), ("z_score", D),
+                              ("message", S))
+TRADE_ALERT_SCHEMA = struct_of(("zone", S), ("ts", T), ("delivery_block", S), ("entry_price", D),
+                               ("predicted_exit", D), ("spread_value", D), ("message", S))
 
 
 def append_alerts(spark: SparkSession, alerts: DataFrame, path: str, schema: StructType,

@@ -34,9 +34,9 @@ from gridcast.sources.readers import nan_to_null, read_parquet
 from gridcast.streaming.jobs import KEPT_GENERATION, KEPT_READINGS
 
 ARRIVAL_BUCKETS = 1024
-ANOMALY_SCHEMA = schemas._s(("zone", schemas.S), ("ts", schemas.T), ("total_renewable", schemas.D),
+ANOMALY_SCHEMA = schemas.struct_of(("zone", schemas.S), ("ts", schemas.T), ("total_renewable", schemas.D),
                             ("residual_load", schemas.D), ("z_score", schemas.D), ("kind", schemas.S))
-MARK_SCHEMA = schemas._s(("tbl", schemas.S), ("mark", schemas.T))
+MARK_SCHEMA = schemas.struct_of(("tbl", schemas.S), ("mark", schemas.T))
 
 
 def prior_newest(batch: DataFrame, mark: dt.datetime | None) -> DataFrame:

@@ -21,8 +21,9 @@ from gridcast.session import new_run_dir
 from gridcast.sources import landing, outbox, store
 from gridcast.sources.readers import nan_to_null, read_parquet
 
-KEPT_READINGS = schemas._s(("zone", schemas.S), ("ts", schemas.T), ("value", schemas.D), ("arrival", schemas.L))
-KEPT_GENERATION = schemas._s(("zone", schemas.S), ("ts", schemas.T), ("fuel", schemas.S),
+KEPT_READINGS = schemas.struct_of(("zone", schemas.S), ("ts", schemas.T), ("value", schemas.D),
+                                  ("arrival", schemas.L))
+KEPT_GENERATION = schemas.struct_of(("zone", schemas.S), ("ts", schemas.T), ("fuel", schemas.S),
                              ("mw", schemas.D), ("arrival", schemas.L), ("ordinal", schemas.I))
 
 
@@ -159,7 +160,7 @@ def stream_upsert_prices(spark: SparkSession, source: str, root: str | None = No
 
 
 # ---- monitor and alert streams -----------------------------------------------------------
-HOURLY_SCHEMA = schemas._s(("zone", schemas.S), ("hour_start", schemas.T), ("ts", schemas.T),
+HOURLY_SCHEMA = schemas.struct_of(("zone", schemas.S), ("hour_start", schemas.T), ("ts", schemas.T),
                            ("price_eur_mwh", schemas.D), ("total_renewable", schemas.D), ("load_mw", schemas.D))
 
 
@@ -174,7 +175,7 @@ def hourly_snapshot(rows: DataFrame) -> DataFrame:
             .select("zone", "hour_start", "r.*"))
 
 
-NEWEST_SCHEMA = schemas._s(("zone", schemas.S), ("newest", schemas.T))
+NEWEST_SCHEMA = schemas.struct_of(("zone", schemas.S), ("newest", schemas.T))
 
 
 class HourlySnapshotStream:

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from gridcast.operators import frames
-from gridcast.schemas import _s, D, S, T
+from gridcast.schemas import D, S, T, struct_of
 
 T0 = dt.datetime(2026, 5, 1)
 
@@ -29,6 +29,6 @@ def test_clean_numbers_and_contract(spark):
     df = spark.createDataFrame([("Z", T0, float("nan"), 1.234)], "zone string, ts timestamp_ntz, a double, b double")
     got = frames.clean_numbers(df, scale=1).first()
     assert got.a is None and got.b == 1.2
-    report = frames.check_contract(df.drop("b"), _s(("zone", S), ("ts", T), ("a", D), ("b", D)))
+    report = frames.check_contract(df.drop("b"), struct_of(("zone", S), ("ts", T), ("a", D), ("b", D)))
     got = {r.column_name: (r.missing, r.absent_values) for r in report.collect()}
     assert got == {"b": (True, None)}
