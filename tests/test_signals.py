@@ -112,3 +112,20 @@ def test_grid_alert_messages(spark):
     over = got["oversupply"]
     for part in ["2026-07-01 13:00:00", f"{-4.125:.2f}", f"{2.675:.0f} MW"]:
         assert part in over.message
+
+
+def test_forecast_timeline_shape(spark):
+    from gridcast.jobs.trading import timeline
+
+    n = 800
+    rows = [("Z", T0 + dt.timedelta(minutes=15 * i), float(i), float(1000 + i)) for i in range(n)]
+    scored = spark.createDataFrame(rows, "zone string, ts timestamp_ntz, price_eur_mwh double, pred double")
+    as_of = T0 + dt.timedelta(minutes=15 * 700)
+    out = sorted(timeline(scored, as_of).collect(), key=lambda r: r.ts)
+    hist, fut = out[:672], out[672:]
+    assert len(out) == 672 + 96
+    assert hist[0].ts == T0 + dt.timedelta(minutes=15 * 29) and hist[-1].ts == as_of
+    assert [r.forecast for r in hist[:-1]] == [None] * 671 and hist[-1].forecast == 1700.0
+    assert all(r.actual is None and r.cross_check is None for r in fut)
+    assert [r.forecast for r in fut] == [1000.0 + i for i in range(605, 701)]
+    assert fut[0].ts == as_of + dt.timedelta(minutes=15) and fut[-1].ts == as_of + dt.timedelta(hours=24)
