@@ -129,3 +129,11 @@ def test_forecast_timeline_shape(spark):
     assert all(r.actual is None and r.cross_check is None for r in fut)
     assert [r.forecast for r in fut] == [1000.0 + i for i in range(605, 701)]
     assert fut[0].ts == as_of + dt.timedelta(minutes=15) and fut[-1].ts == as_of + dt.timedelta(hours=24)
+
+
+def test_tape_status_first_match(spark):
+    rows = [(10.0, 20.0, 5.0), (10.0, None, 5.0), (None, -1.0, 5.0), (None, 60.0, 10.0), (None, 60.0, -5.0),
+            (None, 30.0, 10.0), (None, None, 10.0)]
+    df = spark.createDataFrame(rows, "actual double, pred double, latest double")
+    got = [r.s for r in df.select(signals.tape_status(df.actual, df.pred, df.latest).alias("s")).collect()]
+    assert got == ["cross_check", "actual_only", "negative", "invest", "spread", "spread", "awaiting_data"]
