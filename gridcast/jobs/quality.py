@@ -73,7 +73,7 @@ def check_freshness(spark: SparkSession, sf_dir: str, as_of=None) -> DataFrame:
     return freshness(landed(job, "day_ahead_prices"), job.read("market_zones"), as_of or job.clock())
 
 
-def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows of each landing table, one row per table."""
     job = Job(spark, sf_dir)
     parts = [job.read(t).groupBy().count().select(F.lit(t).alias("table_name"),
@@ -87,7 +87,7 @@ def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def landed_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows of every landing table (repeated rows counted each time; empty tables give 0)."""
-    return row_counts(spark, sf_dir)
+    return _row_counts(spark, sf_dir)
 
 
 def null_counts(df: DataFrame, table: str) -> DataFrame:
