@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.chat import perspectives
 from gridcast.llm.exact_dedup import exact_groups
+from gridcast.llm.fingerprints import fingerprint, likeness, word_hashes
 from gridcast.llm.language import fit_languages, identify
 from gridcast.llm.mixing import mix
+from gridcast.llm.ordering import with_previous
 from gridcast.llm.packing import pack, tokenised_pieces
 from gridcast.llm.quality import fit_quality
 from gridcast.llm.samples import split_of
@@ -75,3 +78,31 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups documents whose texts agree in all but white space, and tells which one of each group stays."""
     groups = exact_groups(_table(spark, folder, "documents"), "doc_id", "text")
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints every document and an edited copy of it, and compares it with that copy and with the next document.
+
+    In the edited text, the start of the next document (by id; the first follows the last) takes the place of the last quarter.
+    """
+    documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sketched = documents.withColumn("words", word_hashes(F.col("text"))).select("doc_id", "text", fingerprint(F.col("words")).alias("print"))
+    lengths = documents.select(F.col("doc_id").alias("previous"), F.floor(F.length("text") / 4).cast("int").alias("wanted"))
+    wanted = with_previous(documents, "doc_id").join(lengths, "previous")
+    starts = sketched.join(wanted, "doc_id").select(
+        F.col("previous").alias("doc_id"), F.substring("text", F.lit(1), F.col("wanted")).alias("start"), F.col("print").alias("next_print")
+    )
+    n_chars = F.length("text").cast("bigint")
+    edited = F.concat(F.substring("text", F.lit(1), (n_chars - F.floor(n_chars / 4)).cast("int")), F.col("start"))
+    both = sketched.join(starts, "doc_id").select("doc_id", n_chars.alias("n_chars"), "print", "next_print", edited.alias("edited"))
+    compared = both.withColumn("words", word_hashes(F.col("edited"))).withColumn("edited_print", fingerprint(F.col("words")))
+    return compared.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        F.array_join("print", " ").alias("fingerprint"), F.array_join("edited_print", " ").alias("edited_fingerprint"),
+        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"), likeness(F.col("print"), F.col("next_print")).alias("near_next"),
+    )
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Renders every conversation once for each participant, with that participant as the assistant."""
+    return perspectives(_table(spark, folder, "conversations"), "conv_id", "turn", "role", "text")
