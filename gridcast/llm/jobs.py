@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm import perplexity
 from gridcast.llm.chat import perspectives
 from gridcast.llm.exact_dedup import exact_groups
 from gridcast.llm.fingerprints import fingerprint, likeness, word_hashes
 from gridcast.llm.language import fit_languages, identify
 from gridcast.llm.mixing import mix
+from gridcast.llm.near_dedup import near_groups
 from gridcast.llm.ordering import with_previous
 from gridcast.llm.packing import pack, tokenised_pieces
 from gridcast.llm.quality import fit_quality
@@ -106,3 +108,19 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Renders every conversation once for each participant, with that participant as the assistant."""
     return perspectives(_table(spark, folder, "conversations"), "conv_id", "turn", "role", "text")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups documents that agree in at least four fifths of their words, in order; ``kept`` marks the one that stays of each group."""
+    groups = near_groups(_table(spark, folder, "documents"), "doc_id", "text")
+    return groups.withColumn("kept", F.col("doc_id") == F.col("group_id"))
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores every document with a bigram model of four fifths of them; the others are held out to measure it."""
+    documents = _table(spark, folder, "documents").withColumn("held_out", split_of("doc_id", 5) == 1)
+    model = perplexity.train(documents.filter("NOT held_out"), "text")
+    scored = documents.select("doc_id", "held_out", perplexity.score(model, F.col("text")).alias("s"))
+    return scored.select(
+        "doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.train_tokens).cast("bigint").alias("train_tokens"), "s.base_score", "s.score"
+    )
