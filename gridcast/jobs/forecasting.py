@@ -35,13 +35,15 @@ def fitted(job: Job, name: str, train: DataFrame, features=schemas.FEATURES) ->
     path = job.path(f"models/{name}")
     if job.exists(f"models/{name}/empty"):
         return None
-    if not job.exists(f"models/{name}/metadata"):
+    # The mark is written last, so a save that was cut short is done again.
+    if not job.exists(f"models/{name}/complete"):
         try:
             model = forecaster.fit(train, features)
         except forecaster.EmptyTrainingSet:
             job.spark.createDataFrame([], "n long").write.mode("overwrite").parquet(job.path(f"models/{name}/empty"))
             return None
         forecaster.save(model, path)
+        job.spark.createDataFrame([], "n long").write.mode("overwrite").parquet(job.path(f"models/{name}/complete"))
     return forecaster.load(path)
 
 

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gridcast.functions import text
@@ -19,6 +19,8 @@ from gridcast.session import ship_by_value
 from gridcast.sources import store
 
 _RSS_SCHEMA = "channel struct<item: array<struct<title: string, description: string>>>"
+# One rss element is all of the document, but for a declaration, comments and white space.
+_WHOLE_RSS = r"(?s)\A\uFEFF?\s*(<\?xml[^>]*\?>)?(\s|<!--.*?-->)*<rss[\s>].*</rss\s*>(\s|<!--.*?-->)*\z"
 EMBED_WIDTH = 256
 
 
@@ -28,8 +30,8 @@ def headlines(feeds: DataFrame, n: int = 3) -> DataFrame:
     A feed whose first ``n`` items include one without a title or description
     element gives no rows.  Parsing is the JVM XML reader (``from_xml``).
     """
-    parsed = feeds.where(F.col("xml").isNotNull()).select(
-        "feed_id", "zone", "fetched_at", F.from_xml("xml", _RSS_SCHEMA).alias("x"))
+    parsed = feeds.where(F.col("xml").rlike(_WHOLE_RSS)).select(
+        "feed_id", "zone", "fetched_at", F.from_xml("xml", _RSS_SCHEMA, {"ignoreSurroundingSpaces": "false"}).alias("x"))
     items = F.slice(F.col("x.channel.item"), 1, n)
     complete = F.forall(items, lambda i: i["title"].isNotNull() & i["description"].isNotNull())
     ok = parsed.where(F.col("x.channel.item").isNotNull() & complete)
@@ -124,13 +126,11 @@ def event_narratives_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---- commentary ------------------------------------------------------------------------
-def scenario_texts(snapshot: DataFrame, heads: DataFrame, zones: DataFrame, n_news: int = 5) -> DataFrame:
-    """Per zone: current price, renewables, load and the newest headlines, with fallbacks."""
-    w = Window.partitionBy("zone").orderBy(F.col("fetched_at").desc(), F.col("feed_id").desc(), "item_pos")
-    recent = (heads.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n_news)
-              .groupBy("zone").agg(F.array_join(F.transform(
-                  F.array_sort(F.collect_list(F.struct("_r", "headline"))), lambda s: s["headline"]),
-                  " | ").alias("news")))
+def scenario_texts(snapshot: DataFrame, heads: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per zone: current price, renewables, load and all headlines of the zone's newest feed, with fallbacks."""
+    feeds = heads.groupBy("zone", "fetched_at", "feed_id").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("item_pos", "headline"))), lambda s: s["headline"]), " | ").alias("news"))
+    recent = feeds.groupBy("zone").agg(F.max_by("news", F.struct("fetched_at", "feed_id")).alias("news"))
     z = zones.select("zone").join(snapshot, "zone", "left").join(recent, "zone", "left")
     market = F.when(
         F.col("price_eur_mwh").isNotNull(),
@@ -196,5 +196,5 @@ def evidence_prompts(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
     scen = scenario_texts(latest_complete(master_table(job)), headlines(job.read("news_feeds")),
                           job.read("market_zones"))
     qv = embed_text(scen.withColumnRenamed("scenario", "text_context")).select(
-        F.col("zone").alias("query_zone"), F.lit(None).cast("timestamp_ntz").alias("query_ts"), "vector")
+        F.col("zone").alias("query_zone"), F.lit("1970-01-01").cast("timestamp_ntz").alias("query_ts"), "vector")
     return prompts(scen, nearest(qv, event_index_of(job), k))

@@ -63,9 +63,8 @@ def fit(train: DataFrame, features: Sequence[str] = schemas.FEATURES, **params)
 
     The training means are one aggregate over the training rows.  Boosting
     runs several small jobs per tree, so the training rows are spread over
-    one partition per ``ROWS_PER_TRAINING_PARTITION`` rows, up to the
-    cluster's parallelism: enough tasks to use every core on large data,
-    and few enough that task start-up does not dominate on small data.
+    one partition per ``ROWS_PER_TRAINING_PARTITION`` rows: a task's share
+    stays the same on any amount of data.
     """
     rows = labelled(train).select(*features, schemas.TARGET)
     stats = rows.agg(F.count("*").alias("_n"),
@@ -73,11 +72,7 @@ def fit(train: DataFrame, features: Sequence[str] = schemas.FEATURES, **params)
     if not stats["_n"]:
         raise EmptyTrainingSet("no labelled rows to fit on")
     means = {c: stats[c] for c in features}
-    try:
-        parallelism = train.sparkSession.sparkContext.defaultParallelism
-    except Exception:  # sessions without a local SparkContext handle
-        parallelism = int(train.sparkSession.conf.get("spark.default.parallelism", "8"))
-    parts = max(1, min(parallelism, -(-stats["_n"] // ROWS_PER_TRAINING_PARTITION)))
+    parts = -(-stats["_n"] // ROWS_PER_TRAINING_PARTITION)
     data = rows.repartition(parts).persist()
     try:
         return build_pipeline(features, means, **params).fit(data)

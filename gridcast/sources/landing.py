@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from gridcast import schemas
 from gridcast.functions import timefns as tf
+from gridcast.functions.json_checks import whole_json
 from gridcast.operators import timeseries as tsops
 from gridcast.sources.readers import nan_to_null
 
@@ -134,7 +135,8 @@ def land_weather_archive(archive: DataFrame) -> DataFrame:
     are converted with the body's own time zone.  A repeated (zone, ts) keeps
     the earliest fetch, then lowest doc_id, then first position.
     """
-    parsed = archive.select("doc_id", "zone", "fetched_at",
+    whole = archive.where(whole_json("body").isNotNull())
+    parsed = whole.select("doc_id", "zone", "fetched_at",
                             F.from_json("body", _ARCHIVE_SCHEMA).alias("j"))
     ok = parsed.where(F.col("j.timezone").isNotNull() & F.col("j.hourly.time").isNotNull()
                       & F.col("j.hourly.direct_radiation").isNotNull())
