@@ -7,27 +7,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+DRAWS = 64
+
+
 def split_of(key: str, parts: int) -> Column:
     """Which of ``parts`` fixed splits a row belongs to: crc32 of the key's text (null: the empty text)."""
     return F.pmod(F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")), F.lit(parts))
 
 
 def labelled_sample(rows: DataFrame, text: str, label: str, per_label: int, max_chars: int) -> pa.Table:
-    """At most ``per_label`` rows of every label, and ``max_chars`` characters in all, as columns text and label.
+    """At most about ``per_label`` rows of every label, and ``max_chars`` characters in all, as columns text and label.
 
     Rows come in the order of a hash of their text, so reruns agree and no
     source or id range is preferred; rows without a label are left out. The
-    texts are whole. Spark keeps the first rows of each label in every task
-    before it moves them, so a frequent label does not meet in one task.
+    texts are whole. Each label is drawn from in 64 equal parts, and every task
+    keeps only the first rows of a part before it moves them, so a frequent
+    label does not meet in one task.
     """
-    by_label = Window.partitionBy("label").orderBy("place", "text")
+    by_label = Window.partitionBy("label", "draw").orderBy("place", "text")
     in_order = Window.orderBy("place", "text", "label")
     return (
         rows.select(F.coalesce(text, F.lit("")).alias("text"), F.col(label).alias("label"))
         .filter(F.col("label").isNotNull())
         .withColumn("place", F.xxhash64("text"))
+        .withColumn("draw", F.pmod("place", F.lit(DRAWS)))
         .withColumn("rank", F.row_number().over(by_label))
-        .filter(F.col("rank") <= per_label)
+        .filter(F.col("rank") <= -(-per_label // DRAWS))
         .withColumn("chars", F.sum(F.length("text")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .filter(F.col("chars") <= max_chars)
         .select("text", "label")
