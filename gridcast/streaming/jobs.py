@@ -50,15 +50,27 @@ def _month_start(c: F.Column) -> F.Column:
     return F.date_trunc("month", c).cast("timestamp_ntz")
 
 
+def rebuild_start(kept: DataFrame, batch_keys: DataFrame) -> DataFrame:
+    """Per touched zone, the month (``_from``) of the last kept row before the batch's earliest key.
+
+    Slots are filled forward from that row, so those between it and the batch
+    may be new even if they lie in an earlier month than the batch.
+    """
+    earliest = batch_keys.groupBy("zone").agg(F.min("ts").alias("_first"))
+    before = (kept.select("zone", "ts").join(earliest, "zone").where(F.col("ts") < F.col("_first"))
+              .groupBy("zone").agg(F.max("ts").alias("_last")))
+    return earliest.join(before, "zone", "left").select("zone", _month_start(F.coalesce("_last", "_first")).alias("_from"))
+
+
 def rebuild_tail(kept: DataFrame, batch_keys: DataFrame, key_cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The kept rows needed to rebuild each touched zone from the month of its earliest batch key on.
+    """The kept rows needed to rebuild each touched zone from the month that ``rebuild_start`` gives.
 
     A slot only depends on the latest kept row at or before it, so the
     months before that month are unchanged; the rebuild needs the kept rows
     from the month's start on plus the single last kept row before it.
     Returns (rows, per-zone month start).
     """
-    start = batch_keys.groupBy("zone").agg(_month_start(F.min("ts")).alias("_from"))
+    start = rebuild_start(kept, batch_keys)
     k = kept.join(start, "zone")
     after = k.where(F.col("ts") >= F.col("_from")).drop("_from")
     before = (k.where(F.col("ts") < F.col("_from")).groupBy("zone")
@@ -100,7 +112,7 @@ def land_generation_batch(spark: SparkSession, root: str) -> Callable[[DataFrame
         first = tsops.keep_first(nan_to_null(batch, ["mw"]), ["zone", "ts", "fuel"], ["arrival", "ordinal"],
                                  ["mw", "arrival", "ordinal"])
         kept = store.append_new(spark, first, kept_path, KEPT_GENERATION, ["zone", "ts", "fuel"])
-        start = first.groupBy("zone").agg(_month_start(F.min("ts")).alias("_from"))
+        start = rebuild_start(kept, first)
         k = kept.join(start, "zone")
         last_before = k.where(F.col("ts") < F.col("_from")).groupBy("zone").agg(F.max("ts").alias("ts"))
         rows = (k.where(F.col("ts") >= F.col("_from")).drop("_from")
