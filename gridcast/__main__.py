@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from gridcast.jobs import features, forecasting, landing, monitoring, news, quality, streams, trading
+from gridcast.jobs import features, forecasting, landing, monitoring, news, quality, streams, summaries, trading
 from gridcast.session import build_session
 
-MODULES = [landing, features, monitoring, quality, forecasting, trading, news, streams]
+MODULES = [landing, features, monitoring, quality, forecasting, trading, news, streams, summaries]
 
 
 def jobs() -> dict:
