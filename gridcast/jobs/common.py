@@ -5,7 +5,8 @@ into a *job store*: a folder under the cluster's shared folder whose name is
 derived from the inputs (paths, sizes, modification times) and from the code
 version.  Re-running a job on unchanged inputs therefore finds the tables and
 models that an earlier job already wrote (the idempotent stored tables make
-that safe), while changed inputs or code get a new store.
+that safe), while changed inputs or code get a new store.  A store that the
+caller names is a lasting one: each run adds what is new to its tables.
 """
 
 from __future__ import annotations
@@ -82,10 +83,14 @@ class Job:
         ensure_utc(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.lasting = store is not None
+        if store:
+            self.store = store.rstrip("/")
+            return
         name = Path(self.folder).name or "inputs"
         key = _fingerprint(spark, self.folder, schemas.LANDING) + "-" + code_version()
         root = spark.conf.get(STORE_ROOT_CONF, None) or f"{shared_dir(spark)}/stores"
-        self.store = (store or f"{root}/{name}-{key}").rstrip("/")
+        self.store = f"{root}/{name}-{key}"
 
     def read(self, table: str) -> DataFrame:
         return read_landing(self.spark, self.folder, table)

@@ -19,7 +19,7 @@ def master_table(job: Job) -> DataFrame:
     Stored partitioned by zone and local month, replacing any earlier build.
     """
     name = "master_features"
-    if not job.exists(name):
+    if job.lasting or not job.exists(name):
         m = master_features(
             landed(job, "day_ahead_prices"), landed(job, "generation_mix"), landed(job, "actual_load"),
             landed(job, "weather_data"), job.read("market_zones"))

@@ -22,9 +22,9 @@ TABLES = {
 
 
 def landed(job: Job, name: str, as_of=None) -> DataFrame:
-    """The stored landing table ``name`` of the job store, landing it first if needed."""
-    path_name = name if as_of is None else f"{name}-asof-{str(as_of).replace(' ', 'T').replace(':', '')}"
-    if not job.exists(path_name):
+    """The stored landing table ``name`` of the job store; a lasting store gets the new readings first."""
+    path_name = name if as_of is None or job.lasting else f"{name}-asof-{str(as_of).replace(' ', 'T').replace(':', '')}"
+    if job.lasting or not job.exists(path_name):
         if name == "day_ahead_prices":
             batch = landing.land_prices(job.read("price_readings"), as_of)
         elif name == "actual_load":
@@ -82,12 +82,12 @@ def upsert_prices(spark: SparkSession, readings: DataFrame, path: str) -> DataFr
     return store.upsert(spark, price_upsert_batch(readings), path, schemas.DAY_AHEAD_PRICES)
 
 
-def upsert_day_ahead_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Upsert every price reading into an empty stored price table of a fresh store."""
+def upsert_day_ahead_prices(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert every price reading into the stored price table at ``table`` (default: a new one)."""
     from gridcast.session import new_run_dir
 
     job = Job(spark, sf_dir)
-    return upsert_prices(spark, job.read("price_readings"), new_run_dir(spark, "upsert") + "/prices")
+    return upsert_prices(spark, job.read("price_readings"), table or new_run_dir(spark, "upsert") + "/prices")
 
 
 def catch_up_batch(readings: DataFrame, stored: DataFrame, zones: DataFrame, as_of) -> DataFrame:
@@ -106,13 +106,13 @@ def catch_up_batch(readings: DataFrame, stored: DataFrame, zones: DataFrame, as_
             .drop("mark"))
 
 
-def price_catch_up(spark: SparkSession, sf_dir: str, as_of=None) -> DataFrame:
-    """Catch a (new, empty) stored price table up to the clock and return it."""
+def price_catch_up(spark: SparkSession, sf_dir: str, as_of=None, table: str | None = None) -> DataFrame:
+    """Catch the stored price table at ``table`` (default: a new, empty one) up to the clock and return it."""
     from gridcast.session import new_run_dir
 
     job = Job(spark, sf_dir)
     as_of = as_of or job.clock()
-    path = new_run_dir(spark, "catch-up") + "/prices"
+    path = table or new_run_dir(spark, "catch-up") + "/prices"
     stored = store.read_stored(spark, path, schemas.DAY_AHEAD_PRICES)
     batch = catch_up_batch(job.read("price_readings"), stored, job.read("market_zones"), as_of)
     return upsert_prices(spark, batch, path)
@@ -137,29 +137,32 @@ def _in_window(readings: DataFrame, win: DataFrame, as_of=None) -> DataFrame:
     return readings.join(win, "zone").where(cond).drop("w_start", "w_end")
 
 
-def generation_backfill(spark: SparkSession, sf_dir: str, as_of=None, days: int = 730) -> DataFrame:
-    """Reload the generation mix for ``days`` days ending at the next local midnight."""
+def generation_backfill(spark: SparkSession, sf_dir: str, as_of=None, days: int = 730,
+                        table: str | None = None) -> DataFrame:
+    """Fill the generation mix at ``table`` (default: a new one) over ``days`` days ending at the next local midnight."""
     from gridcast.session import new_run_dir
 
     job = Job(spark, sf_dir)
     as_of = as_of or job.clock()
     win = backfill_window(job.read("market_zones"), as_of, days)
     batch = landing.land_generation(_in_window(job.read("generation_readings"), win, as_of))
-    path = new_run_dir(spark, "backfill") + "/generation_mix"
+    path = table or new_run_dir(spark, "backfill") + "/generation_mix"
     return store.append_new(spark, batch, path, schemas.GENERATION_MIX)
 
 
-def history_backfill(spark: SparkSession, sf_dir: str, as_of=None, days: int = 730) -> DataFrame:
+def history_backfill(spark: SparkSession, sf_dir: str, as_of=None, days: int = 730,
+                     store_dir: str | None = None) -> DataFrame:
     """Load ``days`` days of prices, load, generation and weather into four stored tables.
 
-    Returns the row count of each stored table after the load.
+    The tables lie under ``store_dir`` (default: a new folder) and keep what they
+    hold.  Returns the row count of each stored table after the load.
     """
     from gridcast.session import new_run_dir
 
     job = Job(spark, sf_dir)
     as_of = as_of or job.clock()
     win = backfill_window(job.read("market_zones"), as_of, days)
-    root = new_run_dir(spark, "history")
+    root = store_dir or new_run_dir(spark, "history")
     out = []
     batches = {
         "day_ahead_prices": landing.land_prices(_in_window(job.read("price_readings"), win)),
@@ -177,12 +180,12 @@ def history_backfill(spark: SparkSession, sf_dir: str, as_of=None, days: int = 7
     return res
 
 
-def daily_refresh(spark: SparkSession, sf_dir: str, as_of=None) -> DataFrame:
+def daily_refresh(spark: SparkSession, sf_dir: str, as_of=None, store_dir: str | None = None) -> DataFrame:
     """Daily job: re-land yesterday to two days ahead into the stores, then rebuild features.
 
-    The four stored tables first hold the history up to two days before the
-    clock's local date; the refresh appends the new keys of the three-day
-    window, and the feature table is rebuilt from the refreshed stores.
+    The refresh appends the new keys of the three-day window to the four tables
+    under ``store_dir`` (default: a new folder) and rebuilds the feature table
+    from them.  A table that is not there yet first gets the history before it.
     """
     from gridcast.plans.features import master_features
     from gridcast.session import new_run_dir
@@ -199,7 +202,7 @@ def daily_refresh(spark: SparkSession, sf_dir: str, as_of=None) -> DataFrame:
         tf.to_utc(F.date_add(local_day, 2).cast("timestamp_ntz"), F.col("tz")).alias("w_end"))
     before = win.select("zone", F.lit("1970-01-01").cast("timestamp_ntz").alias("w_start"),
                         F.col("w_start").alias("w_end"))
-    root = new_run_dir(spark, "daily")
+    root = store_dir or new_run_dir(spark, "daily")
     readers = {
         "day_ahead_prices": (lambda w: landing.land_prices(_in_window(job.read("price_readings"), w))),
         "actual_load": (lambda w: landing.land_load(_in_window(job.read("load_readings"), w, as_of))),
@@ -209,7 +212,8 @@ def daily_refresh(spark: SparkSession, sf_dir: str, as_of=None) -> DataFrame:
     }
     stored = {}
     for name, make in readers.items():
-        store.append_new(spark, make(before), f"{root}/{name}", TABLES[name])
+        if not store.exists(spark, f"{root}/{name}"):
+            store.append_new(spark, make(before), f"{root}/{name}", TABLES[name])
         stored[name] = store.append_new(spark, make(win), f"{root}/{name}", TABLES[name])
     master = master_features(stored["day_ahead_prices"], stored["generation_mix"], stored["actual_load"],
                              stored["weather_data"], zones)

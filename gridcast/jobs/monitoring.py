@@ -10,7 +10,6 @@ from gridcast.jobs import landing as landing_sql
 from gridcast.jobs.landing import landed
 from gridcast.operators import grid
 from gridcast.plans.features import with_local_time
-from gridcast.session import new_run_dir
 from gridcast.sources import outbox
 
 
@@ -35,10 +34,13 @@ def grid_alerts(anomalies: DataFrame, zones: DataFrame) -> DataFrame:
                     "z_score", text.grid_alert_message().alias("message"))
 
 
-def grid_alert_outbox(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append new grid alerts to an outbox table (never a key twice) and return the outbox."""
+def grid_alert_outbox(spark: SparkSession, sf_dir: str, outbox_dir: str | None = None) -> DataFrame:
+    """Append new grid alerts to the outbox table (never a key twice) and return the outbox.
+
+    It lies at ``outbox_dir``, by default in the job store.
+    """
     job = Job(spark, sf_dir)
-    path = new_run_dir(spark, "grid-outbox")
+    path = outbox_dir or job.path("grid_outbox")
     return outbox.append_alerts(spark, grid_alerts(scan(job), job.read("market_zones")), path,
                                 outbox.GRID_ALERT_SCHEMA, ["zone", "ts", "kind"])
 

@@ -5,9 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,7 +18,8 @@ from gridcast.sources import store
 _RSS_SCHEMA = "channel struct<item: array<struct<title: string, description: string>>>"
 # One rss element is all of the document, but for a declaration, comments and white space.
 _WHOLE_RSS = r"(?s)\A\uFEFF?\s*(<\?xml[^>]*\?>)?(\s|<!--.*?-->)*<rss[\s>].*</rss\s*>(\s|<!--.*?-->)*\z"
-EMBED_WIDTH = 256
+
+Encoder = Callable[[DataFrame], DataFrame]  # adds ``vector`` (ARRAY<FLOAT>, one width) for ``text_context``
 
 
 def headlines(feeds: DataFrame, n: int = 3) -> DataFrame:
@@ -90,18 +88,22 @@ def classify_headlines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return classify(headlines(Job(spark, sf_dir).read("news_feeds")))
 
 
-def embed_text(df: DataFrame, col: str = "text_context", out: str = "vector", width: int = EMBED_WIDTH) -> DataFrame:
-    """Hashed token counts, L2-normalised, as ARRAY<FLOAT> (a lexical stand-in for a sentence model).
+def embed_text(df: DataFrame) -> DataFrame:
+    """Adds ``vector``: the market situation that ``text_context`` states, as price, renewables and load.
 
-    Equal texts always get equal vectors; the width is fixed per run.
+    Prices count in hundreds of EUR/MWh and power in tens of GW; a figure that
+    the text lacks counts as 0.  Equal texts get equal vectors, and so few
+    dimensions let the search leave out most of the index.
     """
-    pipe = Pipeline(stages=[
-        RegexTokenizer(inputCol=col, outputCol="_tok", pattern=r"\W+", toLowercase=True),
-        HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=width),
-        Normalizer(inputCol="_tf", outputCol="_vec", p=2.0),
-    ])
-    emb = pipe.fit(df).transform(df)
-    return emb.withColumn(out, vector_to_array("_vec", "float32")).drop("_tok", "_tf", "_vec")
+    number = r"(-?\d+(?:\.\d+)?)"
+
+    def figure(pattern: str, unit: float) -> F.Column:
+        found = F.regexp_extract("text_context", pattern, 1)
+        return F.coalesce(F.nullif(found, F.lit("")).cast("double"), F.lit(0.0)) / unit
+
+    return df.withColumn("vector", F.array(
+        figure(number + " EUR/MWh", 100.0), figure("renewable[a-z ]*" + number + " MW", 10_000.0),
+        figure("load [a-z ]*" + number + " MW", 10_000.0)).cast("array<float>"))
 
 
 def extreme_events(master: DataFrame, hi: float = 150.0, lo: float = 0.0) -> DataFrame:
@@ -110,18 +112,19 @@ def extreme_events(master: DataFrame, hi: float = 150.0, lo: float = 0.0) -> Dat
     return master.dropna(subset=need).where((F.col("price_eur_mwh") > hi) | (F.col("price_eur_mwh") < lo))
 
 
-def event_index(master: DataFrame, zones: DataFrame) -> DataFrame:
+def event_index(master: DataFrame, zones: DataFrame, encode: Encoder = embed_text) -> DataFrame:
+    """The narrative of every extreme price event with its vector from ``encode``."""
     ev = with_local_time(extreme_events(master), zones)
     ev = ev.select("zone", "ts", F.col("price_eur_mwh").alias("price"),
                    text.event_narrative(F.col("local_ts")).alias("text_context"))
-    return embed_text(ev).select("zone", "ts", "price", "text_context", "vector")
+    return encode(ev).select("zone", "ts", "price", "text_context", "vector")
 
 
-def event_narratives_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+def event_narratives_index(spark: SparkSession, sf_dir: str, encode: Encoder = embed_text) -> DataFrame:
     """Build and store the searchable index of extreme price events (replacing the old one)."""
     job = Job(spark, sf_dir)
     path = job.path("event_index")
-    store.replace_table(event_index(master_table(job), job.read("market_zones")), path)
+    store.replace_table(event_index(master_table(job), job.read("market_zones"), encode), path)
     return spark.read.parquet(path)
 
 

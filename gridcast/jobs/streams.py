@@ -2,7 +2,9 @@
 
 Each job reads its payload table as a file stream (micro-batches of at most
 ``max_files_per_trigger`` files), applies every micro-batch to stored tables
-with a checkpoint in the job's run folder, and returns the stored result.
+with a checkpoint, and returns the stored result.  Tables and checkpoint lie
+under ``root``: a later run with the same root goes on where the last one
+stopped.  Without it the run takes a new folder.
 """
 
 from __future__ import annotations
@@ -22,50 +24,54 @@ def _source(job: Job, table: str) -> str:
     return f"{job.folder}/{table}[.]parquet"
 
 
-def stream_land_prices(spark: SparkSession, sf_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_land_prices(spark: SparkSession, sf_dir: str, root: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Land day-ahead price readings as they arrive; equals the batch landing once all are read."""
     job = Job(spark, sf_dir)
     return streams.stream_land(spark, _source(job, "price_readings"), "prices",
-                               max_files_per_trigger=max_files_per_trigger)
+                               root=root, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_land_actual_load(spark: SparkSession, sf_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_land_actual_load(spark: SparkSession, sf_dir: str, root: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Land actual-load readings as they arrive."""
     job = Job(spark, sf_dir)
     return streams.stream_land(spark, _source(job, "load_readings"), "load",
-                               max_files_per_trigger=max_files_per_trigger)
+                               root=root, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_land_generation_mix(spark: SparkSession, sf_dir: str,
+def stream_land_generation_mix(spark: SparkSession, sf_dir: str, root: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Land generation readings as they arrive into the wide generation-mix table."""
     job = Job(spark, sf_dir)
     return streams.stream_land(spark, _source(job, "generation_readings"), "generation",
-                               max_files_per_trigger=max_files_per_trigger)
+                               root=root, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_land_weather(spark: SparkSession, sf_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_land_weather(spark: SparkSession, sf_dir: str, root: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Unpack weather fetches as they arrive, keeping the first fetch per (zone, ts)."""
     job = Job(spark, sf_dir)
     return streams.stream_land_weather(spark, _source(job, "weather_packed"),
-                                       max_files_per_trigger=max_files_per_trigger)
+                                       root=root, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_upsert_prices(spark: SparkSession, sf_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_upsert_prices(spark: SparkSession, sf_dir: str, root: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply arriving price readings to the stored prices as upserts."""
     job = Job(spark, sf_dir)
     return streams.stream_upsert_prices(spark, _source(job, "price_readings"),
-                                        max_files_per_trigger=max_files_per_trigger)
+                                        root=root, max_files_per_trigger=max_files_per_trigger)
 
 
-def stream_hourly_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_hourly_snapshot(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Latest known price, renewables and load per zone and UTC hour, from the streamed feature rows."""
     job = Job(spark, sf_dir)
     master_table(job)
-    return streams.stream_hourly_snapshot(spark, job.path("master_features"))
+    return streams.stream_hourly_snapshot(spark, job.path("master_features"), root=root)
 
 
-def stream_trade_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_trade_alerts(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Score streamed feature rows with the saved forecaster; store a trade alert per strong buy."""
     job = Job(spark, sf_dir)
     master_table(job)
@@ -73,18 +79,18 @@ def stream_trade_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     if model_all(job) is None:
         return spark.createDataFrame([], TRADE_ALERT_SCHEMA).select(*cols)
     out = streams.stream_trade_alerts(spark, job.path("master_features"), job.path("models/price_forecaster"),
-                                      job.read("market_zones"))
+                                      job.read("market_zones"), root=root)
     return out.select(*cols)
 
 
-
-def stream_grid_anomalies(spark: SparkSession, sf_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_grid_anomalies(spark: SparkSession, sf_dir: str, root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Score grid slots as generation and load readings stream in; late readings (2 hours) are dropped."""
     from gridcast.streaming.anomalies import stream_grid_anomalies as run
 
     job = Job(spark, sf_dir)
     return run(spark, _source(job, "generation_readings"), _source(job, "load_readings"),
-               max_files_per_trigger=max_files_per_trigger)
+               root=root, max_files_per_trigger=max_files_per_trigger)
 
 
 def _on_time_sql(table: str, delay_hours: int = 2) -> str:

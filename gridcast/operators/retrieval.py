@@ -14,8 +14,10 @@ two equi-joins on projection buckets:
 
 Buckets hold equal numbers of index rows (projection quantiles), so a dense
 region of the index does not make one bucket hot.  The result equals a
-brute-force search, ties included.  Only scalars and at most ``MAX_BUCKETS``
-bucket boundaries are brought to the driver.
+brute-force search, ties included.  Among n vectors of three dimensions the
+neighbours lie within about n^(-1/3) of the spread, so a query meets about
+n^(2/3) rows, and as many buckets as the cube root of n keep step with that;
+only their boundaries are brought to the driver.
 """
 
 from __future__ import annotations
@@ -27,8 +29,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 SEED = 7
-ROWS_PER_BUCKET = 32
-MAX_BUCKETS = 4096
+BUCKETS_PER_ROOT = 4
 EPS = 1e-9  # slack for rounding in the projections
 
 
@@ -53,17 +54,23 @@ def nearest(queries: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
 
     Output: query_zone, query_ts, rank, zone, ts, text_context, distance.
     """
+    w = Window.partitionBy("query_zone", "query_ts").orderBy("distance", "zone", "ts")
+    return (compared(queries, index, k).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("query_zone", "query_ts", F.col("rank").cast("int"), "zone", "ts", "text_context", "distance"))
+
+
+def compared(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """Each query with every index row that may be among its k nearest, and their distance."""
     stats = index.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("w")).collect()[0]
     n, width = stats["n"], stats["w"]
     if not n:
         return queries.sparkSession.createDataFrame(
-            [], "query_zone string, query_ts timestamp_ntz, rank int, zone string, ts timestamp_ntz, "
+            [], "query_zone string, query_ts timestamp_ntz, zone string, ts timestamp_ntz, "
                 "text_context string, distance double")
     u = _direction(width)
     idx = index.withColumn("_s", _dot(F.col("vector"), u))
     qs = queries.withColumn("_s", _dot(F.col("vector"), u))
-    # Equal-frequency buckets of the projection (at most MAX_BUCKETS boundaries reach the driver).
-    buckets = max(1, min(MAX_BUCKETS, n // ROWS_PER_BUCKET))
+    buckets = math.ceil(BUCKETS_PER_ROOT * n ** (1 / 3))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = idx.approxQuantile("_s", probs, 1.0 / (4 * buckets)) if probs else []
     inner = sorted(set(c for c in cuts if math.isfinite(c))) or [0.0]
@@ -97,9 +104,6 @@ def nearest(queries: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
     q = bucketed(q.withColumns({"_lo": F.col("q_s") - F.col("_bound"), "_hi": F.col("q_s") + F.col("_bound")}),
                  {"_lo": "_lob", "_hi": "_hib"})
     band = q.withColumn("_b", F.explode(F.sequence(bucket(F.col("_lob")), bucket(F.col("_hib")))))
-    pairs = (band.join(ix, "_b").where(F.abs(F.col("i_s") - F.col("q_s")) <= F.col("_bound"))
-             .withColumn("distance", _dist(F.col("q_vec"), F.col("i_vec"))))
-    w = Window.partitionBy("query_zone", "query_ts").orderBy("distance", "i_zone", "i_ts")
-    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("query_zone", "query_ts", F.col("rank").cast("int"), F.col("i_zone").alias("zone"),
-                    F.col("i_ts").alias("ts"), "text_context", "distance"))
+    return (band.join(ix, "_b").where(F.abs(F.col("i_s") - F.col("q_s")) <= F.col("_bound"))
+            .select("query_zone", "query_ts", F.col("i_zone").alias("zone"), F.col("i_ts").alias("ts"), "text_context",
+                    _dist(F.col("q_vec"), F.col("i_vec")).alias("distance")))

@@ -19,6 +19,7 @@ from gridcast.plans.features import ERA_START, FILL_LIMIT, HORIZON, PEAK_SOLAR_H
 from gridcast.sources import landing
 from gridcast.sources.readers import nan_to_null
 
+MARGIN = dt.timedelta(days=7)
 STRESS_FEATURES = ["price_eur_mwh", "load_mw", *schemas.FUEL_COLUMNS, "solar_irradiance",
                    "total_renewable", "solar_penetration_ratio", "solar_squared", "is_peak_solar_window"]
 
@@ -45,16 +46,20 @@ def summed_generation(readings: DataFrame) -> DataFrame:
 
 def stress_features(price_readings: DataFrame, load_readings: DataFrame, generation_readings: DataFrame,
                     weather_archive: DataFrame, zones: DataFrame, start, end) -> DataFrame:
-    """Feature rows of [start, end): price, load, summed fuels, interpolated radiation and targets."""
-    def window(df: DataFrame) -> DataFrame:
-        return df.where((F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
-                        & (F.col("ts") < F.lit(end).cast("timestamp_ntz")))
+    """Feature rows of [start, end): price, load, summed fuels, interpolated radiation and targets.
 
-    prices = landing.land_prices(window(price_readings))
-    load = landing.land_load(window(load_readings))
+    Readings up to ``MARGIN`` around the period are landed with it, so that its
+    first and last slots are filled from the readings beyond its ends.
+    """
+    def window(df: DataFrame, margin: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+        return df.where((F.col("ts") >= F.lit(start - margin).cast("timestamp_ntz"))
+                        & (F.col("ts") < F.lit(end + margin).cast("timestamp_ntz")))
+
+    prices = window(landing.land_prices(window(price_readings, MARGIN)))
+    load = window(landing.land_load(window(load_readings, MARGIN)))
     gen = summed_generation(window(generation_readings))
-    rad = window(landing.land_weather_archive(weather_archive))
-    rad = tsops.interpolate_time(tsops.fill_gaps(rad), "solar_irradiance")
+    rad = window(landing.land_weather_archive(weather_archive), MARGIN)
+    rad = window(tsops.interpolate_time(tsops.fill_gaps(rad), "solar_irradiance"))
     pl = prices.join(load, ["zone", "ts"], "full")
     df = pl.join(gen, ["zone", "ts"], "inner").join(rad, ["zone", "ts"], "inner").repartition("zone")
     cols = ["price_eur_mwh", "load_mw", *schemas.FUEL_COLUMNS, "solar_irradiance"]

@@ -22,39 +22,49 @@ def _with_part(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn(PART_COL, F.date_format(F.col(ts), "yyyy-MM"))
 
 
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return read_parquet(spark, path, StructType(schema.fields + [StructField(PART_COL, StringType(), True)]))
+
+
+def _months(batch: DataFrame) -> list[str]:
+    """The months in a batch: as many as its time span has, however many rows it holds."""
+    return [r[0] for r in batch.select(PART_COL).distinct().collect()]
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored table under its declared schema (partition column dropped); empty if absent."""
-    full = StructType(schema.fields + [StructField(PART_COL, StringType(), True)])
-    return read_parquet(spark, path, full).select(*schema.fieldNames())
+    return _stored(spark, path, schema).select(*schema.fieldNames())
+
+
+def new_rows(spark: SparkSession, batch: DataFrame, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch (with its month column) whose key is not stored; reads only the batch's months."""
+    stored = _stored(spark, path, schema).where(F.col(PART_COL).isin(_months(batch)))
+    return batch.join(stored.select(*keys, PART_COL), [*keys, PART_COL], "left_anti")
 
 
 def append_new(spark: SparkSession, batch: DataFrame, path: str, schema: StructType,
                keys: Sequence[str] = ("zone", "ts"), month_of: str = "ts") -> DataFrame:
     """Append the batch rows whose key is not stored yet; stored rows win.
 
-    Only the stored partitions within the batch's months are read for the
-    anti join (partition pruning on ``ts_month``).  Running the same batch
-    again appends nothing.  ``month_of`` (a key column) names the time whose
-    month partitions the table.  Returns the stored table.
+    Running the same batch again appends nothing.  ``month_of`` (a key column)
+    names the time whose month partitions the table.  Returns the stored table.
     """
     batch = _with_part(batch.select(*schema.fieldNames()), month_of)
-    if _exists(spark, path):
-        stored = read_stored(spark, path, schema)
-        months = batch.select(PART_COL).distinct()
-        stored_keys = _with_part(stored.select(*keys), month_of).join(months, PART_COL, "left_semi")
-        batch = batch.join(stored_keys, [*keys, PART_COL], "left_anti")
-    batch.write.mode("append").partitionBy(PART_COL).parquet(path)
+    if exists(spark, path):
+        batch.persist()
+        try:
+            new_rows(spark, batch, path, schema, keys).write.mode("append").partitionBy(PART_COL).parquet(path)
+        finally:
+            batch.unpersist()
+    else:
+        batch.write.mode("append").partitionBy(PART_COL).parquet(path)
     return read_stored(spark, path, schema)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists (through Hadoop's file system API)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-    except Exception:
-        return True
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: StructType,
@@ -67,21 +77,20 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: StructType,
     ``batch`` must already hold one row per key.  The touched partitions are
     merged into a fresh staging folder under the shared folder first (a table
     cannot be overwritten while it is read), then copied over the stored
-    partitions.  An empty batch writes
-    nothing.  Returns the stored table.
+    partitions.  An empty batch writes nothing.  Returns the stored table.
     """
-    if batch.isEmpty():
-        return read_stored(spark, path, schema)
-    stored = _with_part(read_stored(spark, path, schema))
-    batch = _with_part(batch.select(*schema.fieldNames()))
-    touched = batch.select(PART_COL).distinct()
-    kept = (stored.join(touched, PART_COL, "left_semi")
-            .join(batch.select(*keys, PART_COL), [*keys, PART_COL], "left_anti"))
-    merged = batch.unionByName(kept)
-    staging = new_run_dir(spark, "upsert-staging")
-    merged.write.mode("errorifexists").partitionBy(PART_COL).parquet(staging)
-    staged = read_parquet(spark, staging, StructType(schema.fields + [StructField(PART_COL, StringType())]))
-    (staged.select(*schema.fieldNames(), PART_COL).write.mode("overwrite")
+    batch = _with_part(batch.select(*schema.fieldNames())).persist()
+    try:
+        months = _months(batch)
+        if not months:
+            return read_stored(spark, path, schema)
+        kept = (_stored(spark, path, schema).where(F.col(PART_COL).isin(months))
+                .join(batch.select(*keys, PART_COL), [*keys, PART_COL], "left_anti"))
+        staging = new_run_dir(spark, "upsert-staging")
+        batch.unionByName(kept).write.mode("errorifexists").partitionBy(PART_COL).parquet(staging)
+    finally:
+        batch.unpersist()
+    (_stored(spark, staging, schema).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PART_COL).parquet(path))
     return read_stored(spark, path, schema)
 

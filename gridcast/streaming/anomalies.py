@@ -14,9 +14,9 @@ over the readings that were kept.
 
 The running "newest ts over lower arrivals" is a prefix maximum over arrival
 numbers.  It is computed without a global sort: per-arrival maxima are
-grouped into at most ``ARRIVAL_BUCKETS`` arrival ranges, the prefix over the
-ranges is taken on that small table, and the prefix inside a range is a
-window partitioned by range.
+grouped into ranges of ``ARRIVALS_PER_RANGE`` arrivals, the prefix over the
+ranges is taken on their table of one row each, and the prefix inside a range
+is a window partitioned by range.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from gridcast.sources import landing, store
 from gridcast.sources.readers import nan_to_null, read_parquet
 from gridcast.streaming.jobs import KEPT_GENERATION, KEPT_READINGS
 
-ARRIVAL_BUCKETS = 1024
+ARRIVALS_PER_RANGE = 100_000
 ANOMALY_SCHEMA = schemas.struct_of(("zone", schemas.S), ("ts", schemas.T), ("total_renewable", schemas.D),
                             ("residual_load", schemas.D), ("z_score", schemas.D), ("kind", schemas.S))
 MARK_SCHEMA = schemas.struct_of(("tbl", schemas.S), ("mark", schemas.T))
@@ -41,23 +41,14 @@ MARK_SCHEMA = schemas.struct_of(("tbl", schemas.S), ("mark", schemas.T))
 
 def prior_newest(batch: DataFrame, mark: dt.datetime | None) -> DataFrame:
     """Per arrival of the batch: the newest ts of all readings with a lower arrival (earlier batches included)."""
-    per = batch.groupBy("arrival").agg(F.max("ts").alias("_m"))
-    rng = per.agg(F.min("arrival").alias("lo"), F.max("arrival").alias("hi")).collect()[0]
-    if rng["lo"] is None:
-        return per.select("arrival", F.lit(None).cast("timestamp_ntz").alias("hw"))
-    size = max(1, -(-(rng["hi"] - rng["lo"] + 1) // ARRIVAL_BUCKETS))
-    per = per.withColumn("_bk", F.floor((F.col("arrival") - rng["lo"]) / size).cast("long"))
-    # prefix over at most ARRIVAL_BUCKETS ranges (a bounded table)
-    ranges = sorted((r["_bk"], r["m"]) for r in per.groupBy("_bk").agg(F.max("_m").alias("m")).collect())
-    prefix, run = [], mark
-    for bk, m in ranges:
-        prefix.append((bk, run))
-        run = m if run is None or (m is not None and m > run) else run
-    before = batch.sparkSession.createDataFrame(prefix, "_bk long, _before timestamp_ntz")
-    w = Window.partitionBy("_bk").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
-    inside = per.withColumn("_in", F.max("_m").over(w))
-    return (inside.join(F.broadcast(before), "_bk")
-            .select("arrival", F.greatest("_in", "_before").alias("hw")))
+    per = (batch.groupBy("arrival").agg(F.max("ts").alias("_m"))
+           .withColumn("_range", F.floor(F.col("arrival") / ARRIVALS_PER_RANGE)))
+    lower_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = per.groupBy("_range").agg(F.max("_m").alias("_top")).select(
+        "_range", F.greatest(F.max("_top").over(lower_ranges), F.lit(mark).cast("timestamp_ntz")).alias("_before"))
+    lower = Window.partitionBy("_range").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    inside = per.withColumn("_in", F.max("_m").over(lower))
+    return inside.join(before, "_range").select("arrival", F.greatest("_in", "_before").alias("hw"))
 
 
 def drop_late(batch: DataFrame, mark: dt.datetime | None, delay: dt.timedelta) -> DataFrame:
@@ -121,6 +112,10 @@ class GridAnomalyStream:
         last one before, are all the scan needs.
         """
         spark = self.spark
+        # The marks come before the files: what lands in between is newer than they allow.
+        gm, lm = (None, None) if final else (self.mark("generation"), self.mark("load"))
+        if not final and (gm is None or lm is None):
+            return
         gen = read_parquet(spark, self._p("generation_kept"), KEPT_GENERATION)
         load = read_parquet(spark, self._p("load_kept"), KEPT_READINGS)
         if zones is not None:
@@ -137,9 +132,6 @@ class GridAnomalyStream:
                 .where(F.col("_emit_from").isNull() | (F.col("ts") >= F.col("_emit_from")))
                 .drop("_emit_from", "_from"))
         if not final:
-            gm, lm = self.mark("generation"), self.mark("load")
-            if gm is None or lm is None:
-                return
             scan = scan.where(F.col("ts") < F.lit(min(gm, lm) - self.delay).cast("timestamp_ntz"))
         store.append_new(spark, scan, self._p("anomalies"), ANOMALY_SCHEMA)
 

@@ -187,16 +187,18 @@ def hourly_snapshot(rows: DataFrame) -> DataFrame:
             .select("zone", "hour_start", "r.*"))
 
 
-NEWEST_SCHEMA = schemas.struct_of(("zone", schemas.S), ("newest", schemas.T))
+OPEN_SCHEMA = StructType([*HOURLY_SCHEMA.fields, StructField("newest", schemas.T)])
 
 
 class HourlySnapshotStream:
-    """State of the hourly snapshot stream: open hours, the newest ts per zone, the emitted hours.
+    """State of the hourly snapshot stream: the open hours and the emitted ones.
 
     Rows arrive in ts order per zone, so an hour is complete once the zone has
     a row at or after the hour's end; a complete hour is appended to the
-    snapshot table once and never revised.  Open hours wait in a small state
-    table (at most one or two hours per zone) until then.
+    snapshot table once and never revised.  Until then it waits, with the
+    zone's newest ts, among the open hours (one or two per zone).  Each
+    micro-batch reads the open hours of the one before it and writes its own, so
+    one that stops at any point can be run again.
     """
 
     COLS = ["ts", "price_eur_mwh", "total_renewable", "load_mw"]
@@ -207,32 +209,26 @@ class HourlySnapshotStream:
     def _p(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _merge(self, new: DataFrame, old: DataFrame) -> DataFrame:
-        return (new.unionByName(old).groupBy("zone", "hour_start")
-                .agg(F.max_by(F.struct(*self.COLS), "ts").alias("r")).select("zone", "hour_start", "r.*"))
+    def _emit(self, hours: DataFrame) -> None:
+        store.append_new(self.spark, hours, self._p("hourly"), HOURLY_SCHEMA, ["zone", "hour_start"],
+                         month_of="hour_start")
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        spark = self.spark
-        newest_old = read_parquet(spark, self._p("newest"), NEWEST_SCHEMA)
-        newest = (batch.groupBy("zone").agg(F.max("ts").alias("newest")).unionByName(newest_old)
+        waiting = read_parquet(self.spark, self._p(f"open/epoch={epoch - 1}"), OPEN_SCHEMA)
+        newest = (batch.select("zone", F.col("ts").alias("newest")).unionByName(waiting.select("zone", "newest"))
                   .groupBy("zone").agg(F.max("newest").alias("newest")))
-        open_hours = read_parquet(spark, self._p("open"), HOURLY_SCHEMA)
-        merged = self._merge(hourly_snapshot(batch), open_hours).join(newest, "zone")
+        hours = (hourly_snapshot(batch).unionByName(waiting.drop("newest")).groupBy("zone", "hour_start")
+                 .agg(F.max_by(F.struct(*self.COLS), "ts").alias("r")).select("zone", "hour_start", "r.*")
+                 .join(newest, "zone"))
         done = F.col("newest") >= F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
-        staging = new_run_dir(spark, "hourly-state")
-        merged.write.mode("errorifexists").parquet(f"{staging}/merged")
-        newest.write.mode("errorifexists").parquet(f"{staging}/newest")
-        staged = read_parquet(spark, f"{staging}/merged", merged.schema)
-        store.append_new(spark, staged.where(done).select(*HOURLY_SCHEMA.fieldNames()), self._p("hourly"),
-                         HOURLY_SCHEMA, ["zone", "hour_start"], month_of="hour_start")
-        staged.where(~done).select(*HOURLY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self._p("open"))
-        read_parquet(spark, f"{staging}/newest", NEWEST_SCHEMA).write.mode("overwrite").parquet(self._p("newest"))
+        self._emit(hours.where(done))
+        hours.where(~done).write.mode("overwrite").parquet(self._p(f"open/epoch={epoch}"))
 
     def flush(self) -> None:
-        """End of input: every open hour is complete."""
-        rest = read_parquet(self.spark, self._p("open"), HOURLY_SCHEMA)
-        store.append_new(self.spark, rest, self._p("hourly"), HOURLY_SCHEMA, ["zone", "hour_start"],
-                         month_of="hour_start")
+        """End of input: the open hours of the last micro-batch are complete."""
+        waiting = read_parquet(self.spark, self._p("open"), StructType([*OPEN_SCHEMA.fields, StructField("epoch", schemas.L)]))
+        last = waiting.agg(F.max("epoch")).first()[0]
+        self._emit(waiting.where(F.col("epoch") == last))
 
     def result(self) -> DataFrame:
         return store.read_stored(self.spark, self._p("hourly"), HOURLY_SCHEMA)

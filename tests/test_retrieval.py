@@ -4,7 +4,8 @@ import datetime as dt
 
 import numpy as np
 
-from gridcast.operators.retrieval import nearest
+from gridcast.jobs.news import embed_text
+from gridcast.operators.retrieval import compared, nearest
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -37,3 +38,29 @@ def test_nearest_with_tiny_index(spark):
     q = spark.createDataFrame([("Q", T0, [0.0, 1.0])], "query_zone string, query_ts timestamp_ntz, vector array<float>")
     rows = nearest(q, idx, 3).collect()
     assert len(rows) == 1 and rows[0].rank == 1 and abs(rows[0].distance - 2 ** 0.5) < 1e-9
+
+
+def _market_events(spark, n):
+    """Made-up market situations: a price, renewables and a load that vary on their own."""
+    rng = np.random.default_rng(n)
+    rows = [(f"Z{i % 5}", T0 + dt.timedelta(minutes=15 * i),
+             f"Price {p:.2f} EUR/MWh, renewables {r:.0f} MW, load {g:.0f} MW.")
+            for i, (p, r, g) in enumerate(rng.uniform([150, 0, 20_000], [500, 40_000, 70_000], (n, 3)))]
+    return embed_text(spark.createDataFrame(rows, "zone string, ts timestamp_ntz, text_context string"))
+
+
+def test_compared_rows_grow_slower_than_the_index(spark):
+    share = []
+    for n in (1_000, 16_000):
+        idx = _market_events(spark, n)
+        q = idx.limit(50).selectExpr("zone AS query_zone", "ts AS query_ts", "vector")
+        share.append(compared(q, idx, 3).count() / 50 / n)
+    assert share[0] < 0.5 and share[1] < share[0] / 1.7
+
+
+def test_vector_holds_the_figures_of_the_text(spark):
+    texts = ["the German electricity price hit -12.50 EUR/MWh. Total renewable generation was 3000.00 MW against a "
+             "grid load of 45000.00 MW.", "renewables n/a MW, load 500 MW", "No figures", None]
+    rows = embed_text(spark.createDataFrame([(t,) for t in texts], "text_context string")).collect()
+    got = [[round(x, 4) for x in r.vector] for r in rows]
+    assert got == [[-0.125, 0.3, 4.5], [0.0, 0.0, 0.05], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0]]
