@@ -258,7 +258,7 @@ def _request_field_sql(key: str, integer: bool) -> str:
     p = f"'$.{key}'"
     num = (f"CASE WHEN json_type(j, {p}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract(j, {p}) AS DOUBLE) "
            f"WHEN json_type(j, {p}) = 'VARCHAR' AND regexp_full_match(json_extract_string(j, {p}), "
-           f"'{json_checks.INT_TEXT[1:-1] if integer else json_checks.NUM_TEXT[1:-1]}') "
+           f"'{json_checks.INT_TEXT if integer else json_checks.NUM_TEXT}') "
            f"THEN TRY_CAST(json_extract_string(j, {p}) AS DOUBLE) END")
     if integer:
         num = f"CASE WHEN ({num}) = floor({num}) THEN {num} END"
