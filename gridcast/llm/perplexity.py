@@ -3,9 +3,9 @@
 Spark counts the words and word pairs of all training texts. The model is
 stored as sorted arrays of hashes with their counts, in raw files that the
 Python workers map into memory, so a worker reads only the pages that it needs
-and all workers of a machine share them. All pairs enter the counts and
-discounts; only pairs seen at least ``keep`` times are stored, and the
-probability of the others goes to the words' own distribution.
+and all workers of a machine share them. Every pair is stored, also those seen
+only once, unless ``train`` is asked to ``keep`` only pairs seen more often; the
+probability of pairs left out goes to the words' own distribution.
 """
 
 from __future__ import annotations
@@ -148,7 +148,7 @@ class BigramModel:
         return np.add.reduceat(each, starts[:-1], axis=0)
 
 
-def train(rows: DataFrame, text: str, keep: int = 2) -> BigramModel:
+def train(rows: DataFrame, text: str, keep: int = 1) -> BigramModel:
     """Counts all words and pairs of the rows' whole texts (null: empty) and stores the model in the shared folder.
 
     The number of parts follows the amount of text. Each task adds up its own
@@ -213,7 +213,7 @@ def score(model: BigramModel, text: Column) -> Column:
 
     @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base_score: double, score: double>")
     def scored(texts: pa.Array) -> pa.Array:
-        values = np.concatenate([np.empty((0, 4)), *(model.scores(run) for _, run in text_slices(texts, 32 << 20))])
+        values = np.concatenate([np.empty((0, 4)), *(model.scores(run) for _, run in text_slices(texts, 4 << 20))])
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         return pa.StructArray.from_arrays([pa.array(v).cast(k) for v, k in zip(values.T, kinds, strict=True)], ["n_tokens", "n_known", "base_score", "score"])
 

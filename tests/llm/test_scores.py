@@ -62,6 +62,13 @@ def test_bigram_model_counts_and_scores(spark):
     assert seen[3] > seen[2] and tuple(seen[:2]) == (5, 5) and tuple(log(b"A zz")[:2]) == (3, 2)
 
 
+def test_pairs_seen_once_are_part_of_the_model(spark):
+    model = perplexity.train(spark.createDataFrame([("a b c d",), ("c a d b",)], "text string"), "text")
+    # All words are equally frequent and follow equally many others, so only the pair a b, seen once, tells the texts apart.
+    seen, unseen = (model.scores([text])[0][3] for text in (b"q a b q", b"q b a q"))
+    assert seen > unseen + 0.05
+
+
 def test_fingerprints_estimate_overlap(spark):
     rng = random.Random(7)
     words = [f"w{rng.randrange(10**6)}" for _ in range(8000)]
