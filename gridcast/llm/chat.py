@@ -25,11 +25,12 @@ def perspectives(messages: DataFrame, conversation: str, turn: str, speaker: str
     assistant's. The end mark is learnt too; the headers and line feeds are not.
 
     A conversation longer than ``together`` turns is rendered in parts by turn
-    number, so one endless conversation doesn't meet in one task. Messages of
-    equal turn stand in the order of speaker and text. A null turn comes first,
-    in part 0; a null speaker is named unknown, and a null text is empty. A part
-    in which only the system speaks has no perspective. Other columns of
-    ``messages`` are ignored.
+    number, so one endless conversation doesn't meet in one task. Every
+    participant has a view of every part, also of those in which they are
+    silent. Messages of equal turn stand in the order of speaker and text. A
+    null turn comes first, in part 0; a null speaker is named unknown, and a
+    null text is empty. A conversation in which only the system speaks has no
+    perspective. Other columns of ``messages`` are ignored.
     """
     name = F.coalesce(F.col(speaker), F.lit("unknown"))
     part = F.coalesce(F.floor(F.col(turn) / together), F.lit(0)).cast("bigint")
@@ -40,8 +41,13 @@ def perspectives(messages: DataFrame, conversation: str, turn: str, speaker: str
         messages.select(F.col(conversation).alias("conversation"), part.alias("part"), said.alias("said"))
         .groupBy("conversation", "part").agg(F.array_sort(F.collect_list("said")).alias("said"))
     )
-    speakers = F.array_sort(F.array_distinct(F.filter(F.transform("said", lambda m: m["name"]), lambda n: n != SYSTEM)))
-    views = parts.select("conversation", "part", F.explode(speakers).alias("participant"), "said")
+    # Who speaks anywhere in a conversation, beside each of its parts: only names and numbers meet by conversation.
+    heard = messages.select(F.col(conversation).alias("whole"), part.alias("of"), name.alias("name")).distinct()
+    everyone = heard.groupBy("whole").agg(
+        F.collect_set("of").alias("parts"), F.collect_set(F.when(F.col("name") != SYSTEM, F.col("name"))).alias("participants")
+    ).select("whole", F.explode("parts").alias("of"), "participants")
+    joined = parts.join(everyone, F.col("conversation").eqNullSafe(F.col("whole")) & (F.col("part") == F.col("of")))
+    views = joined.select("conversation", "part", F.explode("participants").alias("participant"), "said")
 
     def role(message):
         return F.when(message["name"] == SYSTEM, SYSTEM).when(message["name"] == F.col("participant"), "assistant").otherwise("user")

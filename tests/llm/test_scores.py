@@ -89,3 +89,13 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert ann.dialogue.startswith("<|system|system|>be kind<|end|>\n<|assistant|ann|>hi<|end|>\n<|user|bob|><|end|>\n")
     assert [ann.dialogue[m.start : m.start + m.length] for m in ann.masks if m.learn] == ["hi<|end|>"]
     assert len(found["bob"].masks) == 5
+
+
+def test_silent_speakers_have_a_view_of_every_part(spark):
+    # Made-up conversations; in the first, cat speaks only in the last part, and only the system in the one before.
+    long = [(0, "ann", "hi"), (1, "bob", "hey"), (2, "system", "wait"), (4, "cat", "me too")]
+    rows = [(key, *said) for key in (1, None) for said in long] + [(2, 0, "system", "x"), (2, 2, "system", "y")]
+    found = perspectives(spark.createDataFrame(rows, "c long, t long, who string, text string"), "c", "t", "who", "text", together=2).collect()
+    assert sorted((r.c or 0, r.part, r.participant) for r in found) == [(c, part, who) for c in (0, 1) for part in range(3) for who in ("ann", "bob", "cat")]
+    first = next(r for r in found if (r.c, r.part, r.participant) == (1, 0, "cat"))
+    assert first.dialogue == "<|user|ann|>hi<|end|>\n<|user|bob|>hey<|end|>\n" and not any(m.learn for m in first.masks)
