@@ -20,21 +20,28 @@ def labelled_sample(rows: DataFrame, text: str, label: str, per_label: int, max_
 
     Rows come in the order of a hash of their text, so reruns agree and no
     source or id range is preferred; rows without a label are left out. The
-    texts are whole. Each label is drawn from in 64 equal parts, and every task
+    texts are whole. The labels share the characters evenly, and what one of them
+    doesn't need goes to the others. Texts longer than a 64th of ``max_chars``
+    come last within their label, so they don't displace its other texts; only
+    texts longer than ``max_chars`` are never drawn. Each label is drawn from in 64 equal parts, and every task
     keeps only the first rows of a part before it moves them, so a frequent
     label does not meet in one task.
     """
-    by_label = Window.partitionBy("label", "draw").orderBy("place", "text")
-    in_order = Window.orderBy("place", "text", "label")
+    by_draw = Window.partitionBy("label", "draw").orderBy("long", "place", "text")
+    by_label = Window.partitionBy("label").orderBy("long", "place", "text").rowsBetween(Window.unboundedPreceding, 0)
+    in_turn = Window.orderBy("own_chars", "place", "text", "label").rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.select(F.coalesce(text, F.lit("")).alias("text"), F.col(label).alias("label"))
-        .filter(F.col("label").isNotNull())
+        .filter(F.col("label").isNotNull() & (F.length("text") <= max_chars))
+        .withColumn("long", F.length("text") > max_chars // 64)
         .withColumn("place", F.xxhash64("text"))
         .withColumn("draw", F.pmod("place", F.lit(DRAWS)))
-        .withColumn("rank", F.row_number().over(by_label))
+        .withColumn("rank", F.row_number().over(by_draw))
         .filter(F.col("rank") <= -(-per_label // DRAWS))
-        .withColumn("chars", F.sum(F.length("text")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("own_chars", F.sum(F.length("text")).over(by_label))
+        .withColumn("chars", F.sum(F.length("text")).over(in_turn))
         .filter(F.col("chars") <= max_chars)
+        .orderBy("place", "text", "label")
         .select("text", "label")
         .toArrow()
     )

@@ -9,6 +9,7 @@ from gridcast.llm import perplexity
 from gridcast.llm.chat import perspectives
 from gridcast.llm.fingerprints import containment, fingerprint, likeness, word_hashes
 from gridcast.llm.language import codewords, fit_languages, identify
+from gridcast.llm.samples import labelled_sample
 from gridcast.llm.toxicity import class_share, fit_toxicity
 
 
@@ -32,6 +33,17 @@ def test_toxicity_finds_unseen_misspellings(spark):
     assert spark.createDataFrame([("a",)], "text string").select(class_share(empty, F.col("text"))).first()[0] == 0
 
 
+def test_long_texts_and_frequent_labels_leave_room_in_a_sample(spark):
+    rows = [("x" * n, "long") for n in (6401, 6500, 7000)] + [(f"{n:0100}", "often") for n in range(200)] + [(f"r{n:099}", "rare") for n in range(5)]
+    rows += [("y" * 5000, "often")]
+    sample = labelled_sample(spark.createDataFrame(rows, "text string, label string"), "text", "label", 6400, 6400).to_pylist()
+    drawn = [r["label"] for r in sample]
+    assert drawn.count("rare") == 5 and drawn.count("often") == 59 and len(drawn) == 64
+    # A label that has only long texts is still learnt from them.
+    only = spark.createDataFrame([("x" * 3000, "a"), ("y" * 3000, "b")], "text string, label string")
+    assert labelled_sample(only, "text", "label", 64, 6400).num_rows == 2
+
+
 def test_language_codewords_and_held_out_accuracy(spark):
     for classes in (2, 4, 9):
         code = codewords(classes)
