@@ -86,22 +86,23 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints every document and an edited copy of it, and compares it with that copy and with the next document.
 
     In the edited text, the start of the next document (by id; the first follows the last) takes the place of the last quarter.
+    A document without an id has no next one: its edited text only lacks the last quarter, and ``near_next`` is null.
     """
     documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sketched = documents.withColumn("words", word_hashes(F.col("text"))).select("doc_id", "text", fingerprint(F.col("words")).alias("print"))
     lengths = documents.select(F.col("doc_id").alias("previous"), F.floor(F.length("text") / 4).cast("int").alias("wanted"))
-    wanted = with_previous(documents, "doc_id").join(lengths, "previous")
+    wanted = with_previous(documents.filter("doc_id IS NOT NULL"), "doc_id").join(lengths, "previous")
     starts = sketched.join(wanted, "doc_id").select(
         F.col("previous").alias("doc_id"), F.substring("text", F.lit(1), F.col("wanted")).alias("start"), F.col("print").alias("next_print")
     )
     n_chars = F.length("text").cast("bigint")
-    edited = F.concat(F.substring("text", F.lit(1), (n_chars - F.floor(n_chars / 4)).cast("int")), F.col("start"))
-    both = sketched.join(starts, "doc_id").select("doc_id", n_chars.alias("n_chars"), "print", "next_print", edited.alias("edited"))
+    edited = F.concat(F.substring("text", F.lit(1), (n_chars - F.floor(n_chars / 4)).cast("int")), F.coalesce("start", F.lit("")))
+    both = sketched.join(starts, "doc_id", "left").select("doc_id", n_chars.alias("n_chars"), "print", "next_print", edited.alias("edited"))
     compared = both.withColumn("words", word_hashes(F.col("edited"))).withColumn("edited_print", fingerprint(F.col("words")))
     return compared.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         F.array_join("print", " ").alias("fingerprint"), F.array_join("edited_print", " ").alias("edited_fingerprint"),
-        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"), likeness(F.col("print"), F.col("next_print")).alias("near_next"),
+        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"), F.when(F.col("next_print").isNotNull(), likeness(F.col("print"), F.col("next_print"))).alias("near_next"),
     )
 
 
@@ -113,7 +114,7 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups documents that agree in at least four fifths of their words, in order; ``kept`` marks the one that stays of each group."""
     groups = near_groups(_table(spark, folder, "documents"), "doc_id", "text")
-    return groups.withColumn("kept", F.col("doc_id") == F.col("group_id"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id")))
 
 
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ What remains is packed best-fit, longest pieces first.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -26,6 +27,9 @@ from tokenizers import Tokenizer
 PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint"
 #: Pieces of one length that are numbered in one task.
 NUMBERED_TOGETHER = 10_000
+#: Characters at which str.split() cuts although they are no white space to the tokenizer, which has ids for them.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD = re.compile(rf"[\S{SEPARATORS}]+")
 
 
 class WordTokens:
@@ -53,7 +57,7 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            words = text.split()
+            words = WORD.findall(text) if any(x in text for x in SEPARATORS) else text.split()
             if new := set(words).difference(self.known):
                 if len(self.known) + len(new) > self.most_words:
                     self.known.clear()
