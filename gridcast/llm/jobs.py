@@ -112,8 +112,13 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups documents that agree in at least four fifths of their words, in order; ``kept`` marks the one that stays of each group."""
-    groups = near_groups(_table(spark, folder, "documents"), "doc_id", "text")
+    """Groups documents that agree in at least four fifths of their words, in order; ``kept`` marks the one that stays of each group.
+
+    Documents without an id are in no group, and all of them stay.
+    """
+    documents = _table(spark, folder, "documents")
+    alone = documents.filter("doc_id IS NULL").select(F.col("doc_id").cast("bigint"), F.lit(None).cast("bigint").alias("group_id"))
+    groups = near_groups(documents, "doc_id", "text").unionByName(alone)
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id")))
 
 
