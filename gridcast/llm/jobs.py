@@ -16,10 +16,13 @@ from gridcast.llm.mixing import mix
 from gridcast.llm.near_dedup import near_groups
 from gridcast.llm.ordering import with_previous
 from gridcast.llm.packing import pack, tokenised_pieces
+from gridcast.llm.phrases import collocations
 from gridcast.llm.quality import fit_quality
 from gridcast.llm.samples import split_of
+from gridcast.llm.simhash import simhash_groups
 from gridcast.llm.storage import stored
 from gridcast.llm.toxicity import class_share, fit_toxicity
+from gridcast.llm.whitening import whitened
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -130,3 +133,19 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.train_tokens).cast("bigint").alias("train_tokens"), "s.base_score", "s.score"
     )
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Gives every document a 64-bit fingerprint, and groups documents whose fingerprints are linked by at most two differing bits."""
+    groups = simhash_groups(_table(spark, folder, "documents"), "doc_id", "text")
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("group_id").alias("component_id"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Turns every embedding into at most eight numbers of variance 1 that don't correlate, the most telling first."""
+    return whitened(_table(spark, folder, "embeddings"), "vec_id", "embedding")
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Lists each language's 2000 firmest phrases of two to four words."""
+    return collocations(_table(spark, folder, "documents"), "text", "lang")
