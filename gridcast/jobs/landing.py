@@ -106,16 +106,31 @@ def catch_up_batch(readings: DataFrame, stored: DataFrame, zones: DataFrame, as_
             .drop("mark"))
 
 
+def before_yesterday(readings: DataFrame, zones: DataFrame, as_of) -> DataFrame:
+    """Readings before the local midnight that starts each zone's yesterday."""
+    from gridcast.functions import timefns as tf
+
+    yesterday = F.date_sub(F.to_date(tf.to_local(lit_ts(as_of), F.col("tz"))), 1).cast("timestamp_ntz")
+    starts = zones.select("zone", tf.to_utc(yesterday, F.col("tz")).alias("_start"))
+    return readings.join(starts, "zone").where(F.col("ts") < F.col("_start")).drop("_start")
+
+
 def price_catch_up(spark: SparkSession, sf_dir: str, as_of=None, table: str | None = None) -> DataFrame:
-    """Catch the stored price table at ``table`` (default: a new, empty one) up to the clock and return it."""
+    """Catch the stored price table at ``table`` up to the clock and return it.
+
+    Without a table, a new one starts with the history before yesterday.
+    """
     from gridcast.session import new_run_dir
 
     job = Job(spark, sf_dir)
     as_of = as_of or job.clock()
-    path = table or new_run_dir(spark, "catch-up") + "/prices"
+    readings, zones = job.read("price_readings"), job.read("market_zones")
+    path = table
+    if not path:
+        path = new_run_dir(spark, "catch-up") + "/prices"
+        upsert_prices(spark, before_yesterday(readings, zones, as_of), path)
     stored = store.read_stored(spark, path, schemas.DAY_AHEAD_PRICES)
-    batch = catch_up_batch(job.read("price_readings"), stored, job.read("market_zones"), as_of)
-    return upsert_prices(spark, batch, path)
+    return upsert_prices(spark, catch_up_batch(readings, stored, zones, as_of), path)
 
 
 # ---- backfills ----------------------------------------------------------------
@@ -312,14 +327,22 @@ WHERE rn = 1
 
 CAUGHT_UP_PRICES_SQL = f"""
 WITH clock AS (SELECT {CLOCK_SQL} AS as_of),
-batch AS (
-  SELECT p.* FROM price_readings p JOIN market_zones z USING (zone), clock
-  WHERE p.ts >= clock.as_of - INTERVAL 24 HOUR - INTERVAL 15 MINUTE AND p.ts < clock.as_of
-    AND p.value IS NOT NULL AND NOT isnan(p.value)
+valid AS (
+  SELECT p.zone, p.ts, p.value, p.arrival, clock.as_of,
+         CAST(timezone('UTC', timezone(z.tz, CAST(CAST(timezone(z.tz, clock.as_of AT TIME ZONE 'UTC') AS DATE)
+           - INTERVAL 1 DAY AS TIMESTAMP))) AS TIMESTAMP) AS yesterday
+  FROM price_readings p JOIN market_zones z USING (zone), clock
+  WHERE p.value IS NOT NULL AND NOT isnan(p.value)
+), marks AS (
+  SELECT zone, coalesce(max(ts) FILTER (WHERE ts < yesterday), any_value(as_of) - INTERVAL 24 HOUR) AS mark
+  FROM valid GROUP BY zone
+), used AS (
+  SELECT v.*, v.ts >= m.mark - INTERVAL 15 MINUTE AND v.ts < v.as_of AS in_batch
+  FROM valid v JOIN marks m USING (zone)
 )
 SELECT zone, ts, value AS price_eur_mwh FROM (
   SELECT zone, ts, value, row_number() OVER (PARTITION BY zone, ts ORDER BY arrival DESC) AS rn
-  FROM batch)
+  FROM used WHERE in_batch OR ts < yesterday)
 WHERE rn = 1
 """
 

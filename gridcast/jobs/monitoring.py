@@ -45,12 +45,26 @@ def grid_alert_outbox(spark: SparkSession, sf_dir: str, outbox_dir: str | None =
                                 outbox.GRID_ALERT_SCHEMA, ["zone", "ts", "kind"])
 
 
+# A fuel that the zone has not reported yet is 0; other gaps take the latest value of 32 rows.
+_FILLED_FUELS_SQL = ",\n         ".join(
+    f"CASE WHEN count({c}) OVER past = 0 THEN 0 ELSE last_value({c} IGNORE NULLS) OVER near END AS {c}"
+    for c in grid.RENEWABLES)
+
 GRID_ANOMALIES_SQL_TEMPLATE = """
 WITH gen AS ({gen}), ld AS ({load}),
-j AS (
-  SELECT g.zone, g.ts, g.wind_onshore + g.wind_offshore + g.solar AS total_renewable,
-         l.load_mw - (g.wind_onshore + g.wind_offshore + g.solar) AS residual_load
+slots AS (
+  SELECT g.zone, g.ts, g.wind_onshore, g.wind_offshore, g.solar, l.load_mw
   FROM gen g JOIN ld l ON g.zone = l.zone AND g.ts = l.ts
+), filled AS (
+  SELECT zone, ts, {fills},
+         last_value(load_mw IGNORE NULLS) OVER near AS load_mw
+  FROM slots
+  WINDOW near AS (PARTITION BY zone ORDER BY ts ROWS BETWEEN 32 PRECEDING AND CURRENT ROW),
+         past AS (PARTITION BY zone ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), j AS (
+  SELECT zone, ts, wind_onshore + wind_offshore + solar AS total_renewable,
+         load_mw - (wind_onshore + wind_offshore + solar) AS residual_load
+  FROM filled
 ), w AS (
   SELECT *,
     avg(residual_load) OVER f AS m, stddev_samp(residual_load) OVER f AS sd,
@@ -64,7 +78,7 @@ j AS (
 SELECT zone, ts, total_renewable, residual_load, z_score,
        CASE WHEN z_score > 3 THEN 'supply_shock' WHEN z_score < -3 THEN 'oversupply' ELSE 'normal' END AS kind
 FROM z
-"""
+""".replace("{fills}", _FILLED_FUELS_SQL)
 
 GRID_ANOMALIES_SQL = GRID_ANOMALIES_SQL_TEMPLATE.format(
     gen=landing_sql.LANDED_GENERATION_SQL, load=landing_sql.LANDED_LOAD_SQL)

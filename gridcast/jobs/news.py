@@ -16,8 +16,12 @@ from gridcast.session import ship_by_value
 from gridcast.sources import store
 
 _RSS_SCHEMA = "channel struct<item: array<struct<title: string, description: string>>>"
-# One rss element is all of the document, but for a declaration, comments and white space.
-_WHOLE_RSS = r"(?s)\A\uFEFF?\s*(<\?xml[^>]*\?>)?(\s|<!--.*?-->)*<rss[\s>].*</rss\s*>(\s|<!--.*?-->)*\z"
+# What may hold any text, tags included, and says nothing about a document's structure.
+_OPAQUE = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+# One rss element is all of the document, but for white space, instructions and a document type. The groups are
+# possessive: they neither go back nor nest, however much white space a feed ends with.
+_WHOLE_RSS = (r"(?s)\A\uFEFF?(?:\s++|<\?.*?\?>|<!DOCTYPE[^>\[]*+(?:\[[^\]]*+\])?+[^>]*+>)*+"
+              r"<rss[\s>].*</rss\s*+>(?:\s++|<\?.*?\?>)*+\z")
 
 Encoder = Callable[[DataFrame], DataFrame]  # adds ``vector`` (ARRAY<FLOAT>, one width) for ``text_context``
 
@@ -28,7 +32,9 @@ def headlines(feeds: DataFrame, n: int = 3) -> DataFrame:
     A feed whose first ``n`` items include one without a title or description
     element gives no rows.  Parsing is the JVM XML reader (``from_xml``).
     """
-    parsed = feeds.where(F.col("xml").rlike(_WHOLE_RSS)).select(
+    tags = F.regexp_replace("xml", _OPAQUE, "")
+    whole = tags.rlike(_WHOLE_RSS) & (F.regexp_count(tags, F.lit(r"</rss\s*+>")) == 1)
+    parsed = feeds.where(whole).select(
         "feed_id", "zone", "fetched_at", F.from_xml("xml", _RSS_SCHEMA, {"ignoreSurroundingSpaces": "false"}).alias("x"))
     items = F.slice(F.col("x.channel.item"), 1, n)
     complete = F.forall(items, lambda i: i["title"].isNotNull() & i["description"].isNotNull())

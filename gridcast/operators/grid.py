@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from gridcast.operators import timeseries as tsops
 
@@ -43,22 +43,48 @@ def classify_anomaly(z: F.Column, threshold: float = 3.0) -> F.Column:
             .otherwise(F.lit(NORMAL)))
 
 
-def grid_anomalies(generation: DataFrame, load: DataFrame, window: int = 96,
-                   threshold: float = 3.0) -> DataFrame:
-    """Every joined (zone, ts) with its residual-load z-score against the trailing day, and its kind.
+FILL_ROWS = 32
+WINDOW_ROWS = 96
+RENEWABLES = ("wind_onshore", "wind_offshore", "solar")
+
+
+def fill_grid(joined: DataFrame, limit: int = FILL_ROWS) -> DataFrame:
+    """Fill missing renewables and load from at most ``limit`` rows above.
 
-    Generation and load are inner-joined on (zone, ts) after one repartition
-    by zone each; the window over the 96 rows ending at each slot reuses that
-    partitioning, so there is no further exchange.
+    Solar power is often not reported at night, and some zones have no
+    offshore wind: a fuel that the zone hasn't reported up to a row counts as 0.
     """
-    g = generation.repartition("zone")
-    lo = load.repartition("zone")
-    joined = renewable_features(g.join(lo, ["zone", "ts"], "inner"))
+    running = tsops.series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reported = joined.withColumns({f"_{c}": F.count(c).over(running) > 0 for c in RENEWABLES})
+    filled = tsops.ffill_limit(reported, [*RENEWABLES, "load_mw"], limit)
+    return filled.withColumns({c: F.when(F.col(f"_{c}"), F.col(c)).otherwise(0.0) for c in RENEWABLES}).drop(
+        *[f"_{c}" for c in RENEWABLES])
+
+
+def score_slots(joined: DataFrame, window: int = WINDOW_ROWS, threshold: float = 3.0) -> DataFrame:
+    """The residual-load z-score of every grid slot against the trailing day, and its kind."""
     z = tsops.rolling_zscore("residual_load", window)
-    return (joined.select("zone", "ts", "total_renewable", "residual_load", z.alias("z_score"))
+    return (renewable_features(fill_grid(joined))
+            .select("zone", "ts", "total_renewable", "residual_load", z.alias("z_score"))
             .withColumn("kind", classify_anomaly(F.col("z_score"), threshold)))
 
 
+def join_grid(generation: DataFrame, load: DataFrame) -> DataFrame:
+    """Slots that both tables hold, with the renewables and the load.
+
+    Both are repartitioned by zone once; the join and all windows by zone
+    after it reuse that partitioning, so there is no further exchange.
+    """
+    return (generation.select("zone", "ts", *RENEWABLES).repartition("zone")
+            .join(load.select("zone", "ts", "load_mw").repartition("zone"), ["zone", "ts"], "inner"))
+
+
+def grid_anomalies(generation: DataFrame, load: DataFrame, window: int = WINDOW_ROWS,
+                   threshold: float = 3.0) -> DataFrame:
+    """Every joined (zone, ts) with its residual-load z-score against the trailing day, and its kind."""
+    return score_slots(join_grid(generation, load), window, threshold)
+
+
 def latest_status(anomalies: DataFrame) -> DataFrame:
     """Each zone's newest scored slot only (the live monitor's view)."""
     newest = anomalies.groupBy("zone").agg(F.max_by(F.struct(*anomalies.columns), "ts").alias("r"))

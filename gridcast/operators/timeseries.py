@@ -79,9 +79,18 @@ def fill_gaps(df: DataFrame, keys: Sequence[str] = KEYS, ts: str = "ts",
 
 def ffill_limit(df: DataFrame, cols: Sequence[str], limit: int, keys: Sequence[str] = KEYS,
                 ts: str = "ts") -> DataFrame:
-    """Per column, fill a NULL from the latest non-NULL value at most ``limit`` rows above."""
-    frame = series_window(keys, ts).rowsBetween(-limit, Window.currentRow)
-    return df.withColumns({c: F.last(c, ignorenulls=True).over(frame) for c in cols})
+    """Per column, fill a NULL from the latest non-NULL value at most ``limit`` rows above.
+
+    The latest value is carried along with its row number in a running frame,
+    which takes the same work per row whatever the limit.
+    """
+    w = series_window(keys, ts)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = df.withColumn("_row", F.row_number().over(w))
+    known = {f"_known_{c}": F.last(F.when(F.col(c).isNotNull(), F.struct("_row", c)), ignorenulls=True).over(running)
+             for c in cols}
+    near = {c: F.when(F.col("_row") - F.col(f"_known_{c}")["_row"] <= limit, F.col(f"_known_{c}")[c]) for c in cols}
+    return numbered.withColumns(known).withColumns(near).drop("_row", *known)
 
 
 def interpolate_time(df: DataFrame, col: str, keys: Sequence[str] = KEYS, ts: str = "ts") -> DataFrame:

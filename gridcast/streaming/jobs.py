@@ -224,29 +224,28 @@ class HourlySnapshotStream:
         self._emit(hours.where(done))
         hours.where(~done).write.mode("overwrite").parquet(self._p(f"open/epoch={epoch}"))
 
-    def flush(self) -> None:
-        """End of input: the open hours of the last micro-batch are complete."""
+    def open_hours(self) -> DataFrame:
+        """The hours that later rows may still change, as they stand; they are not stored as complete."""
         waiting = read_parquet(self.spark, self._p("open"), StructType([*OPEN_SCHEMA.fields, StructField("epoch", schemas.L)]))
         last = waiting.agg(F.max("epoch")).first()[0]
-        self._emit(waiting.where(F.col("epoch") == last))
+        return waiting.where(F.col("epoch") == last).select(*HOURLY_SCHEMA.fieldNames())
 
-    def result(self) -> DataFrame:
+    def complete_hours(self) -> DataFrame:
         return store.read_stored(self.spark, self._p("hourly"), HOURLY_SCHEMA)
 
 
 def stream_hourly_snapshot(spark: SparkSession, source: str, root: str | None = None,
-                           max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the latest known price, renewables and load per zone and clock hour as rows stream in.
 
-    Each hour is appended once it is complete; when the input is exhausted the
-    still-open hours are appended as well.
+    Each hour is stored once it is complete.  The result holds those hours and,
+    behind them, the open ones as they stand; a later run with the same
+    ``root`` goes on with them.
     """
     root = root or new_run_dir(spark, "stream-hourly")
     state = HourlySnapshotStream(spark, root)
     run_stream(spark, source, schemas.MASTER_FEATURES, state.apply, f"{root}/_checkpoint", max_files_per_trigger)
-    if finish:
-        state.flush()
-    return state.result()
+    return state.complete_hours().unionByName(state.open_hours())
 
 
 def trade_alerts_batch(spark: SparkSession, model_path: str, zones: DataFrame,

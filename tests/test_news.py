@@ -36,6 +36,25 @@ def test_headlines_match_python_parser(spark, folder):
     assert got == want, (len(got), len(want), sorted(got ^ want)[:3])
 
 
+def test_whole_documents_only(spark):
+    """Made-up feeds: white space without end, a stylesheet, a document type, and two roots."""
+    item = "<channel><item><title>{}</title><description>d</description></item></channel>"
+    feed = f"<rss version='2.0'>{item}</rss>"
+    xml = {
+        "spaces": feed.format("spaces") + "\n" * 100_000,
+        "stylesheet": "<?xml version='1.0'?>\n<?xml-stylesheet href='a.css'?>\n" + feed.format("stylesheet"),
+        "doctype": "<!DOCTYPE rss [<!ELEMENT rss ANY>]>\n" + feed.format("doctype") + "<!-- end -->",
+        "quoted": feed.format("<![CDATA[quoted]]>").replace(">d<", "><![CDATA[</rss>]]><"),
+        "two roots": feed.format("one") + feed.format("two"),
+        "text behind": feed.format("x") + "x",
+        "cut off": feed.format("x")[:-3],
+    }
+    rows = [(i, "Z", None, x) for i, x in enumerate(xml.values())]
+    feeds = spark.createDataFrame(rows, "feed_id bigint, zone string, fetched_at timestamp_ntz, xml string")
+    got = {r.headline.split(" - ")[0] for r in news.headlines(feeds).collect()}
+    assert got == {"spaces", "stylesheet", "doctype", "quoted"}
+
+
 def test_event_narratives_match_python_formatting(spark):
     from zoneinfo import ZoneInfo
 
