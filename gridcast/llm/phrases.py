@@ -8,8 +8,10 @@ shorter phrases needn't be counted in the texts: a phrase occurs as often as all
 runs that begin with it together, which is the flow through its node.
 
 Most runs of four words occur once and can't matter. A table of fixed size,
-filled in a first pass, tells which pairs of words may be frequent enough for a
-phrase; runs end early where a pair is not. That changes no reported count.
+filled in a first pass, tells which runs may be frequent enough for a phrase;
+those that are not are cut to the longest beginning that may be. That changes no
+reported count. In a corpus of many billions of words the table fills up and
+cuts less, so more runs are shuffled.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from gridcast.llm.textbytes import IS_SPACE, TextBytes, mix, text_slices
 LONGEST = 4
 #: Lower case, tabs as spaces, and every end of a piece as a line feed.
 PIECES = bytes.maketrans(b".,;:!?\v\f\r\t" + bytes(range(65, 91)), b"\n" * 9 + b" " + bytes(range(97, 123)))
-#: The table of pairs has 2^26 places in 1024 parts.
+#: The table of runs has 2^26 places in 1024 parts.
 PLACE_BITS, PART_BITS = 26, 16
 #: A text is looked at in pieces of about this many bytes.
 SLICE = 4 << 20
@@ -49,11 +51,14 @@ class Words:
         self.goes_on = np.zeros(len(self.starts), bool)
         self.goes_on[:-1] = breaks[self.starts[1:]] == breaks[self.ends[:-1]]
 
-    def places(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in the table of pairs, and that of the pair it begins."""
-        behind = np.append(self.hashes[1:], np.uint64(0))
-        shift = np.uint64(64 - PLACE_BITS)
-        return (self.hashes >> shift).astype(np.int64), (mix(self.hashes * np.uint64(3) + behind) >> shift).astype(np.int64)
+    def places(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For runs of one word, of two and so on: their places in the table, and which words begin such a run."""
+        run, whole = self.hashes, np.ones(len(self.hashes), bool)
+        for ahead in range(LONGEST):
+            if ahead:
+                run = mix(run * np.uint64(3) + np.append(self.hashes[ahead:], np.zeros(ahead, np.uint64))[: len(run)])
+                whole = whole & np.append(self.goes_on[ahead - 1 :], np.zeros(ahead - 1, bool))[: len(run)]
+            yield (run >> np.uint64(64 - PLACE_BITS)).astype(np.int64), whole
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[str, Words]]:
@@ -65,19 +70,20 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[str, Words]]:
 
 
 def frequent_places(texts: DataFrame, least: int) -> np.ndarray:
-    """Bits of the places at which a word, or a pair of words, may occur ``least`` times; no such word or pair is missing.
+    """Bits of the places at which runs may occur ``least`` times; no run that does is missing.
 
-    Each task counts up to ``least`` (at most 255) in a table of fixed size; the
+    Each task counts up to ``least`` (255 at most) in a table of fixed size; the
     tables are summed up part by part.
     """
+    least = min(least, 255)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << PLACE_BITS, np.uint8)
         for batch in batches:
             for _, words in _slices(batch):
-                single, pair = words.places()
-                places, counts = np.unique(np.concatenate([single, pair[words.goes_on]]), return_counts=True)
-                table[places] = np.minimum(table[places] + counts, least)
+                for place, whole in words.places():
+                    places, counts = np.unique(place[whole], return_counts=True)
+                    table[places] = np.minimum(table[places] + counts, least)
         for part, places in enumerate(table.reshape(-1, 1 << PART_BITS)):
             if places.any():
                 packed = pa.compress(places.tobytes(), "zstd", asbytes=True)
@@ -117,15 +123,10 @@ def runs(texts: DataFrame, least: int) -> DataFrame:
         bits = np.frombuffer(places.value, np.uint8)
         for batch in batches:
             for language, words in _slices(batch):
-                single, pair = words.places()
-                known, linked = ((bits[p >> 3] >> (7 - (p & 7)).astype(np.uint8) & 1).astype(bool) for p in (single, pair))
-                linked &= words.goes_on
-                length = known.astype(np.int64)
-                chain = linked.copy()
-                for ahead in range(1, LONGEST):
-                    length += chain
-                    chain[:-ahead] &= linked[ahead:]
-                    chain[-ahead:] = False
+                length, frequent = np.zeros(len(words.starts), np.int64), np.ones(len(words.starts), bool)
+                for place, whole in words.places():
+                    frequent &= whole & (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+                    length += frequent
                 own = np.flatnonzero(length)
                 ends = words.ends[own + length[own] - 1]
                 data = words.data
