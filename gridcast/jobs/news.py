@@ -112,6 +112,24 @@ def embed_text(df: DataFrame) -> DataFrame:
         figure("load [a-z ]*" + number + " MW", 10_000.0)).cast("array<float>"))
 
 
+WORD_BUCKETS = 384
+
+
+def embed_words(df: DataFrame) -> DataFrame:
+    """Adds ``vector``: how often each word of ``text_context`` occurs, hashed into 384 places and scaled to length 1.
+
+    It tells texts apart by their words, not by their meaning.  A text without
+    a word, or no text, gets zeros.
+    """
+    from pyspark.ml.feature import HashingTF, Normalizer
+    from pyspark.ml.functions import vector_to_array
+
+    words = F.filter(F.split(F.lower(F.coalesce("text_context", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    counted = HashingTF(numFeatures=WORD_BUCKETS, inputCol="_words", outputCol="_counts").transform(df.withColumn("_words", words))
+    scaled = Normalizer(inputCol="_counts", outputCol="_scaled").transform(counted)
+    return scaled.withColumn("vector", vector_to_array("_scaled", "float32")).drop("_words", "_counts", "_scaled")
+
+
 def extreme_events(master: DataFrame, hi: float = 150.0, lo: float = 0.0) -> DataFrame:
     """Rows with price, renewables and residual load known and a price above ``hi`` or below ``lo``."""
     need = ["price_eur_mwh", "total_renewable", "residual_load"]
@@ -178,6 +196,29 @@ def similar_past_events(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFra
     return nearest(queries, idx, k)
 
 
+def news_matches(heads: DataFrame, master: DataFrame, zones: DataFrame, k: int = 3, encode: Encoder = embed_words) -> DataFrame:
+    """Each headline with its vector and its ``k`` most similar price events of the same zone.
+
+    Headlines and events go through the same encoder.  Equal headlines of a
+    zone are searched once.  Without an event in the zone, ``matches`` is empty.
+    """
+    from gridcast.operators.retrieval import nearest_in_zone
+
+    distinct = encode(heads.select("zone", F.col("headline").alias("text_context")).distinct())
+    queries = distinct.select("zone", F.col("text_context").alias("query"), F.col("vector").cast("array<float>").alias("vector"))
+    index = event_index(master, zones, encode)
+    found = queries.join(nearest_in_zone(queries, index, k), ["zone", "query"], "left").withColumnRenamed("query", "headline")
+    none = F.array().cast("array<struct<ts: timestamp_ntz, text_context: string, distance: double>>")
+    return heads.join(found, ["zone", "headline"]).select(
+        "feed_id", "item_pos", "zone", "headline", "vector", F.coalesce("matches", none).alias("matches"))
+
+
+def match_news_to_events(spark: SparkSession, sf_dir: str, k: int = 3, encode: Encoder = embed_words) -> DataFrame:
+    """For every headline, the ``k`` past price events of its zone whose narrative is most similar to it."""
+    job = Job(spark, sf_dir)
+    return news_matches(headlines(job.read("news_feeds")), master_table(job), job.read("market_zones"), k, encode)
+
+
 PROMPT_HEAD = "You are an energy-market analyst. Current market scenario:\n"
 PROMPT_TAIL = ("\n\nUsing the scenario and the similar past events, explain the likely direction of the "
                "day-ahead price over the next 24 hours and the main risks.")
@@ -207,3 +248,63 @@ def evidence_prompts(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
     qv = embed_text(scen.withColumnRenamed("scenario", "text_context")).select(
         F.col("zone").alias("query_zone"), F.lit("1970-01-01").cast("timestamp_ntz").alias("query_ts"), "vector")
     return prompts(scen, nearest(qv, event_index_of(job), k))
+
+
+# ---- analyst replies -----------------------------------------------------------------------
+REPLY_SCHEMA = StructType([StructField(c, StringType(), True) for c in ("prompt_key", "reply")])
+FALLBACK_REPLY = "Market analysis is currently unavailable."
+
+
+def outline_analyst(prompt: str) -> str:
+    """Default analyst: repeats the scenario and counts the evidence (a stand-in for a hosted model)."""
+    scenario = prompt.removeprefix(PROMPT_HEAD).split("\n\n")[0]
+    events = [line for line in prompt.split("\n") if ". On " in line]
+    return f"{scenario} Similar past price events on record: {len(events)}."
+
+
+def ask(asked: DataFrame, analyst: Callable[[str], str], tries: int = 3) -> DataFrame:
+    """Adds ``reply``: the analyst's answer to each ``prompt``, or NULL once ``tries`` calls in a row failed or gave no text."""
+    ship_by_value(analyst)
+
+    def run(batches):
+        for b in batches:
+            replies = []
+            for prompt in b["prompt"]:
+                reply = None
+                for _ in range(tries):
+                    try:
+                        reply = analyst(prompt) or None
+                    except Exception:
+                        continue
+                    if reply:
+                        break
+                replies.append(reply)
+            yield b.assign(reply=pd.Series(replies, dtype="object"))
+
+    return asked.mapInPandas(run, StructType([*asked.schema.fields, StructField("reply", StringType(), True)]))
+
+
+def answered(prompts_: DataFrame, path: str, analyst: Callable[[str], str] = outline_analyst, tries: int = 3) -> DataFrame:
+    """The prompts (zone, prompt) with the analyst's reply, asking only what the reply table at ``path`` doesn't hold.
+
+    Replies are stored under a digest of their prompt.  A failed call stores
+    nothing, so that the next run tries it again, and gives the fallback text.
+    """
+    spark = prompts_.sparkSession
+    keyed = prompts_.select("zone", "prompt", F.sha2("prompt", 256).alias("prompt_key"))
+    known = store.read_parquet(spark, path, REPLY_SCHEMA)
+    new = keyed.select("prompt_key", "prompt").dropDuplicates(["prompt_key"]).join(known, "prompt_key", "left_anti")
+    ask(new, analyst, tries).where(F.col("reply").isNotNull()).select("prompt_key", "reply").write.mode("append").parquet(path)
+    replies = store.read_parquet(spark, path, REPLY_SCHEMA).groupBy("prompt_key").agg(F.min("reply").alias("reply"))
+    return keyed.join(replies, "prompt_key", "left").select(
+        "zone", "prompt", F.coalesce("reply", F.lit(FALLBACK_REPLY)).alias("analysis"), F.col("reply").isNotNull().alias("answered"))
+
+
+def market_analyst_replies(spark: SparkSession, sf_dir: str, analyst: Callable[[str], str] = outline_analyst,
+                           replies: str | None = None) -> DataFrame:
+    """Each zone's market analysis by a language model that the caller supplies as a function of the prompt.
+
+    Replies lie at ``replies`` (by default in the job store); a later run sends only prompts that are new.
+    """
+    path = replies or Job(spark, sf_dir).path("analyst_replies")
+    return answered(evidence_prompts(spark, sf_dir), path, analyst)

@@ -24,6 +24,8 @@ N_TREES = 100
 LEARNING_RATE = 0.05
 MAX_DEPTH = 5
 SEED = 42
+#: Trees between two checkpoints, so that a lost executor replays a few trees and not all of them.
+CHECKPOINT_EVERY = 20
 
 
 class EmptyTrainingSet(ValueError):
@@ -46,7 +48,7 @@ def build_pipeline(features: Sequence[str], means: dict[str, float | None], labe
         VectorAssembler(inputCols=imputed, outputCol="features_vec", handleInvalid="keep"),
         GBTRegressor(featuresCol="features_vec", labelCol=label, predictionCol="pred",
                      maxIter=n_trees, stepSize=learning_rate, maxDepth=max_depth,
-                     lossType="squared", seed=SEED, cacheNodeIds=True, checkpointInterval=-1),
+                     lossType="squared", seed=SEED, cacheNodeIds=True, checkpointInterval=CHECKPOINT_EVERY),
     ])
 
 

@@ -18,6 +18,10 @@ brute-force search, ties included.  Among n vectors of three dimensions the
 neighbours lie within about n^(-1/3) of the spread, so a query meets about
 n^(2/3) rows, and as many buckets as the cube root of n keep step with that;
 only their boundaries are brought to the driver.
+
+``nearest_in_zone`` compares texts within each zone.  Text vectors are wide and
+lie at much the same distance from each other, which leaves no bound to use, so
+it compares a zone's queries with its index rows block by block, as matrices.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -107,3 +112,62 @@ def compared(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
     return (band.join(ix, "_b").where(F.abs(F.col("i_s") - F.col("q_s")) <= F.col("_bound"))
             .select("query_zone", "query_ts", F.col("i_zone").alias("zone"), F.col("i_ts").alias("ts"), "text_context",
                     _dist(F.col("q_vec"), F.col("i_vec")).alias("distance")))
+
+
+BLOCK_ROWS = 4096
+#: Slack for what a product of matrices loses against adding up squares one by one.
+LOOSE = 1e-9
+
+
+def _blocked(rows: DataFrame, key: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with a block number (``name``) of about ``BLOCK_ROWS`` rows each within their zone, and the blocks per zone."""
+    blocks = rows.groupBy("zone").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(f"{name}s"))
+    return rows.join(blocks, "zone").withColumn(name, F.pmod(F.xxhash64(key), f"{name}s").cast("int")).drop(f"{name}s"), blocks
+
+
+def block_nearest(queries: np.ndarray, index: np.ndarray, order: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each query the ``k`` nearest rows of ``index``, ties by ``order``: query number, row number and distance."""
+    squares = (index**2).sum(axis=1)
+    rough = squares - 2 * queries @ index.T
+    bound = np.partition(rough, min(k, len(index)) - 1, axis=1)[:, min(k, len(index)) - 1]
+    slack = LOOSE * (1 + squares.max() + (queries**2).sum(axis=1))
+    found = []
+    for q, vector in enumerate(queries):
+        near = np.flatnonzero(rough[q] <= bound[q] + slack[q])
+        # Sums in extended precision make distances equal that are equal on paper.
+        exact = np.sqrt(((index[near] - vector) ** 2).sum(axis=1, dtype=np.longdouble)).astype(float)
+        best = np.lexsort((order[near], exact))[:k]
+        found.append((np.full(len(best), q), near[best], exact[best]))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def nearest_in_zone(queries: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
+    """For each query (zone, query, vector) its ``matches``: the ``k`` nearest index rows of its zone, nearest first.
+
+    ``query`` must be unique within its zone.  The index has zone, ts,
+    text_context and vector; ties go to the earlier ts.  Queries of a zone
+    without index rows are absent.  Every task compares one block of queries
+    with one block of the index, so a large zone spreads over many tasks.
+    """
+    q, q_blocks = _blocked(queries.select("zone", "query", "vector"), "query", "q_block")
+    ix, ix_blocks = _blocked(index.select("zone", "ts", "text_context", "vector"), "ts", "i_block")
+
+    def repeated(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
+        return rows.join(others, "zone").withColumn(name, F.explode(F.sequence(F.lit(0), F.col(f"{name}s") - 1))).drop(f"{name}s")
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({c: [] for c in ("zone", "query", "ts", "text_context", "distance")})
+        a, b = (np.stack(side["vector"].to_numpy()).astype(float) for side in (left, right))
+        which, near, distance = block_nearest(a, b, right["ts"].to_numpy(), k)
+        return pd.DataFrame({
+            "zone": left["zone"].to_numpy()[which], "query": left["query"].to_numpy()[which], "ts": right["ts"].to_numpy()[near],
+            "text_context": right["text_context"].to_numpy()[near], "distance": distance})
+
+    keys = ["zone", "q_block", "i_block"]
+    found = (repeated(q, ix_blocks, "i_block").groupBy(*keys).cogroup(repeated(ix, q_blocks, "q_block").groupBy(*keys))
+             .applyInPandas(compare, "zone string, query string, ts timestamp_ntz, text_context string, distance double"))
+    best = F.slice(F.array_sort(F.collect_list(F.struct("distance", "ts", "text_context"))), 1, k)
+    return found.groupBy("zone", "query").agg(F.transform(
+        best, lambda m: F.struct(m["ts"].alias("ts"), m["text_context"].alias("text_context"), m["distance"].alias("distance")))
+        .alias("matches"))
