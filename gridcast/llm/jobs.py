@@ -36,7 +36,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = _table(spark, folder, "documents").withColumn("held_out", split_of("doc_id", 5) == 0)
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(documents.filter("NOT held_out").join(labels, "doc_id"), "text", "toxic")
+    model = fit_toxicity(documents.filter("NOT held_out"), "text", "toxic", labels, "doc_id")
     return documents.select("doc_id", "held_out", class_share(model, F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
@@ -49,7 +49,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = _table(spark, folder, "documents").withColumn("held_out", split_of("doc_id", 4) == 2)
     labels = _table(spark, folder, "labels").select("doc_id", "quality")
-    model = fit_quality(documents.filter("NOT held_out").join(labels, "doc_id"), "text", "quality")
+    model = fit_quality(documents.filter("NOT held_out"), "text", "quality", labels, "doc_id")
     return documents.select("doc_id", "held_out", class_share(model, F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int")
     )

@@ -13,6 +13,11 @@ from gridcast.llm import subword
 FEATURES = subword.Features(sizes=(3, 4), words=(1, 2), lower=False)
 
 
-def fit_quality(rows: DataFrame, text: str, label: str) -> subword.SubwordModel:
-    """Learns from a bounded sample of ``rows``; ``label`` is 1 for good texts, 0 for others, null if unknown."""
-    return subword.fit(FEATURES, rows, text, label)
+def fit_quality(
+    rows: DataFrame, text: str, label: str, labels: DataFrame | None = None, key: str | None = None
+) -> subword.SubwordModel:
+    """Learns from a bounded sample of ``rows``; ``label`` is 1 for good texts, 0 for others, null if unknown.
+
+    ``label`` may lie in a table of its own, ``labels``, which is joined by ``key``.
+    """
+    return subword.fit(FEATURES, rows, text, label, labels, key)

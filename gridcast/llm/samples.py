@@ -45,3 +45,30 @@ def labelled_sample(rows: DataFrame, text: str, label: str, per_label: int, max_
         .select("text", "label")
         .toArrow()
     )
+
+
+def joined_sample(rows: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_label: int, max_chars: int) -> pa.Table:
+    """A sample as ``labelled_sample`` draws it, of rows whose labels lie in a table of their own.
+
+    Rows are joined and drawn by key, hash and length, so only the texts that
+    are drawn ever leave the task that reads them.
+    """
+    texts = rows.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).withColumn("place", F.xxhash64("text"))
+    by_draw = Window.partitionBy("label", "draw").orderBy("long", "place", "key")
+    by_label = Window.partitionBy("label").orderBy("long", "place", "key").rowsBetween(Window.unboundedPreceding, 0)
+    in_turn = Window.orderBy("own_chars", "place", "key").rowsBetween(Window.unboundedPreceding, 0)
+    drawn = (
+        texts.select("key", "place", F.length("text").alias("size"))
+        .join(labels.select(F.col(key).alias("key"), F.col(label).alias("label")), "key")
+        .filter(F.col("label").isNotNull() & (F.col("size") <= max_chars))
+        .withColumn("long", F.col("size") > max_chars // 64)
+        .withColumn("draw", F.pmod("place", F.lit(DRAWS)))
+        .withColumn("rank", F.row_number().over(by_draw))
+        .filter(F.col("rank") <= -(-per_label // DRAWS))
+        .withColumn("own_chars", F.sum("size").over(by_label))
+        .withColumn("chars", F.sum("size").over(in_turn))
+        .filter(F.col("chars") <= max_chars)
+        .select("key", "place", "label")
+    )
+    # At most per_label rows of each label, and a 64th more.
+    return texts.join(F.broadcast(drawn), ["key", "place"]).orderBy("place", "key", "label").select("text", "label").toArrow()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.samples import labelled_sample
+from gridcast.llm.samples import joined_sample, labelled_sample
 from gridcast.llm.textbytes import BLOCK, TextBytes, mix, text_slices
 
 
@@ -125,12 +125,21 @@ def train(
     return SubwordModel(features, classes, (gain * vectors @ layer).astype(np.float32), bias)
 
 
-def fit(features: Features, rows: DataFrame, text: str, label: str, per_label: int = 2000, max_chars: int = 16_000_000) -> SubwordModel:
-    """Trains on a sample with as many texts of every label (see ``labelled_sample``), then restores the labels' shares in ``rows``."""
-    sample = labelled_sample(rows, text, label, per_label, max_chars)
-    labels = sample["label"].to_pylist()
-    model = train(features, sample["text"].combine_chunks(), labels, epochs=6)
+def fit(
+    features: Features, rows: DataFrame, text: str, label: str, labels: DataFrame | None = None, key: str | None = None,
+    per_label: int = 2000, max_chars: int = 16_000_000,
+) -> SubwordModel:
+    """Trains on a sample with as many texts of every label, then restores the labels' shares in ``rows``.
+
+    See ``labelled_sample``. If ``labels`` (``key``, ``label``) is given, the rows' labels are looked up there.
+    """
+    if labels is None:
+        labelled, sample = rows, labelled_sample(rows, text, label, per_label, max_chars)
+    else:
+        labelled, sample = rows.select(key).join(labels, key), joined_sample(rows, labels, key, text, label, per_label, max_chars)
+    names = sample["label"].to_pylist()
+    model = train(features, sample["text"].combine_chunks(), names, epochs=6)
     if len(model.classes) > 1:
-        counts = dict(rows.filter(F.col(label).isin(model.classes)).groupBy(label).count().collect())
-        model.bias = model.bias + np.log([counts[x] / labels.count(x) for x in model.classes])
+        counts = dict(labelled.filter(F.col(label).isin(model.classes)).groupBy(label).count().collect())
+        model.bias = model.bias + np.log([counts[x] / names.count(x) for x in model.classes])
     return model
