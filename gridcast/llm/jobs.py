@@ -93,14 +93,17 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sketched = documents.withColumn("words", word_hashes(F.col("text"))).select("doc_id", "text", fingerprint(F.col("words")).alias("print"))
+    # Both joins below take the same columns of the same rows by id, so Spark fingerprints and shuffles the texts once for both.
+    known = sketched.filter("doc_id IS NOT NULL")
     lengths = documents.select(F.col("doc_id").alias("previous"), F.floor(F.length("text") / 4).cast("int").alias("wanted"))
     wanted = with_previous(documents.filter("doc_id IS NOT NULL"), "doc_id").join(lengths, "previous")
-    starts = sketched.join(wanted, "doc_id").select(
+    starts = known.join(wanted, "doc_id").select(
         F.col("previous").alias("doc_id"), F.substring("text", F.lit(1), F.col("wanted")).alias("start"), F.col("print").alias("next_print")
     )
     n_chars = F.length("text").cast("bigint")
     edited = F.concat(F.substring("text", F.lit(1), (n_chars - F.floor(n_chars / 4)).cast("int")), F.coalesce("start", F.lit("")))
-    both = sketched.join(starts, "doc_id", "left").select("doc_id", n_chars.alias("n_chars"), "print", "next_print", edited.alias("edited"))
+    alone = sketched.filter("doc_id IS NULL").withColumns({"start": F.lit(None).cast("string"), "next_print": F.lit(None).cast("array<bigint>")})
+    both = known.join(starts, "doc_id", "left").unionByName(alone).select("doc_id", n_chars.alias("n_chars"), "print", "next_print", edited.alias("edited"))
     compared = both.withColumn("words", word_hashes(F.col("edited"))).withColumn("edited_print", fingerprint(F.col("words")))
     return compared.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
