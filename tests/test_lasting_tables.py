@@ -75,8 +75,8 @@ def test_hourly_snapshot_survives_a_stop(spark, monkeypatch, stop_at):
             state.apply(batch(0.5, 1.0), 1)
     state.apply(batch(0.5, 1.0), 1)
     state.apply(batch(1.5), 2)
-    state.flush()
-    assert [r.price_eur_mwh for r in state.result().orderBy("ts").collect()] == [0.5, 1.5]
+    assert [r.price_eur_mwh for r in state.complete_hours().collect()] == [0.5]
+    assert [r.price_eur_mwh for r in state.open_hours().collect()] == [1.5]
 
 
 def test_newest_of_lower_arrivals_spans_ranges(spark):
