@@ -9,7 +9,7 @@ from gridcast.llm import perplexity
 from gridcast.llm.chat import perspectives
 from gridcast.llm.fingerprints import containment, fingerprint, likeness, word_hashes
 from gridcast.llm.language import codewords, fit_languages, identify
-from gridcast.llm.samples import labelled_sample
+from gridcast.llm.samples import joined_sample, labelled_sample
 from gridcast.llm.toxicity import class_share, fit_toxicity
 
 
@@ -111,3 +111,14 @@ def test_silent_speakers_have_a_view_of_every_part(spark):
     assert sorted((r.c or 0, r.part, r.participant) for r in found) == [(c, part, who) for c in (0, 1) for part in range(3) for who in ("ann", "bob", "cat")]
     first = next(r for r in found if (r.c, r.part, r.participant) == (1, 0, "cat"))
     assert first.dialogue == "<|user|ann|>hi<|end|>\n<|user|bob|>hey<|end|>\n" and not any(m.learn for m in first.masks)
+
+
+def test_labels_in_a_table_of_their_own(spark):
+    rows = [(i, f"{i:0100}", "x") for i in range(200)] + [(500, "y" * 7000, "x"), (501, None, "x"), (502, "no label", "x"), (None, "no id", "x")]
+    texts = spark.createDataFrame(rows, "id bigint, text string, label string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(500, 1), (501, 0), (502, None), (999, 1)], "id bigint, label int")
+    sample = joined_sample(texts, labels, "id", "text", "label", 6400, 100_000).to_pylist()
+    assert sorted((r["text"], r["label"]) for r in sample) == sorted([(f"{i:0100}", i % 2) for i in range(200)] + [("y" * 7000, 1), ("", 0)])
+    few = joined_sample(texts, labels, "id", "text", "label", 6400, 6400).to_pylist()
+    assert sum(len(r["text"]) for r in few) <= 6400 and {r["label"] for r in few} == {0, 1}
+    assert joined_sample(texts, labels.limit(0), "id", "text", "label", 64, 6400).num_rows == 0
