@@ -17,6 +17,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,12 @@ class WordTokens:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """The words that earlier tasks of this Python worker have learnt stay known to later ones."""
+    return WordTokens(path)
+
+
 def tokenised_pieces(documents: DataFrame, key: str, text: str, tokenizer: str, length: int, end: int = 0) -> DataFrame:
     """Cuts each document's token ids, closed by the id ``end``, into pieces of at most ``length``.
 
@@ -75,7 +82,7 @@ def tokenised_pieces(documents: DataFrame, key: str, text: str, tokenizer: str,
     closing = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer)
+        tokens = word_tokens(tokenizer)
         for batch in batches:
             rows, out = [], []
             for i, ids in enumerate(tokens.encode([x or "" for x in batch.column(1).to_pylist()])):
