@@ -6,7 +6,7 @@ to write, and everybody else appears as a named user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SYSTEM = "system"
@@ -25,9 +25,10 @@ def perspectives(messages: DataFrame, conversation: str, turn: str, speaker: str
     assistant's. The end mark is learnt too; the headers and line feeds are not.
 
     A conversation longer than ``together`` turns is rendered in parts by turn
-    number, so one endless conversation doesn't meet in one task. Every
-    participant has a view of every part, also of those in which they are
-    silent. Messages of equal turn stand in the order of speaker and text. A
+    number, so one endless conversation doesn't meet in one task. Put end to end
+    in order of ``part``, a participant's parts are the whole dialogue; ``start``
+    is the place of a part in it, in code points. Every participant has a view of
+    every part, also of those in which they are silent. Messages of equal turn stand in the order of speaker and text. A
     null turn comes first, in part 0; a null speaker is named unknown, and a
     null text is empty. A conversation in which only the system speaks has no
     perspective. Other columns of ``messages`` are ignored.
@@ -42,12 +43,22 @@ def perspectives(messages: DataFrame, conversation: str, turn: str, speaker: str
         .groupBy("conversation", "part").agg(F.array_sort(F.collect_list("said")).alias("said"))
     )
     # Who speaks anywhere in a conversation, beside each of its parts: only names and numbers meet by conversation.
-    heard = messages.select(F.col(conversation).alias("whole"), part.alias("of"), name.alias("name")).distinct()
+    size = F.length(name) + F.length(F.coalesce(F.col(text), F.lit(""))) + F.when(name == SYSTEM, len(SYSTEM)).otherwise(len("user")) + len("<|||><|end|>\n")
+    heard = (
+        messages.select(F.col(conversation).alias("whole"), part.alias("of"), name.alias("name"), size.cast("bigint").alias("size"))
+        .groupBy("whole", "of", "name").agg(F.count("*").alias("messages"), F.sum("size").alias("size"))
+        .groupBy("whole", "of").agg(F.sum("size").alias("size"), F.map_from_entries(F.collect_list(F.struct("name", "messages"))).alias("messages"))
+    )
     everyone = heard.groupBy("whole").agg(
-        F.collect_set("of").alias("parts"), F.collect_set(F.when(F.col("name") != SYSTEM, F.col("name"))).alias("participants")
-    ).select("whole", F.explode("parts").alias("of"), "participants")
-    joined = parts.join(everyone, F.col("conversation").eqNullSafe(F.col("whole")) & (F.col("part") == F.col("of")))
-    views = joined.select("conversation", "part", F.explode("participants").alias("participant"), "said")
+        F.collect_list(F.struct("of", "size", "messages")).alias("parts"),
+        F.array_distinct(F.flatten(F.collect_set(F.map_keys("messages")))).alias("names"),
+    ).select("whole", "parts", F.explode(F.array_remove("names", SYSTEM)).alias("participant")).select("whole", "participant", F.inline("parts"))
+    # The participant's own messages name them as the assistant, which is longer than a user.
+    length = F.col("size") + (len("assistant") - len("user")) * F.coalesce(F.try_element_at("messages", F.col("participant")), F.lit(0))
+    before = Window.partitionBy("whole", "participant").orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
+    placed = everyone.select("whole", "of", "participant", F.coalesce(F.sum(length).over(before), F.lit(0)).alias("start"))
+    joined = parts.join(placed, F.col("conversation").eqNullSafe(F.col("whole")) & (F.col("part") == F.col("of")))
+    views = joined.select("conversation", "part", "participant", F.col("start").alias("part_start"), "said")
 
     def role(message):
         return F.when(message["name"] == SYSTEM, SYSTEM).when(message["name"] == F.col("participant"), "assistant").otherwise("user")
@@ -65,7 +76,7 @@ def perspectives(messages: DataFrame, conversation: str, turn: str, speaker: str
     nothing = F.struct(F.lit(0).alias("end"), F.expr("CAST(array() AS array<struct<start: int, length: int, learn: boolean>>)").alias("masks"))
     rendered = views.withColumn("said", F.transform("said", render))
     return rendered.select(
-        F.col("conversation").alias(conversation), "part", "participant",
+        F.col("conversation").alias(conversation), "part", "participant", F.col("part_start").alias("start"),
         F.array_join(F.transform("said", lambda m: F.concat(m["head"], m["body"], F.lit("\n"))), "").alias("dialogue"),
         F.aggregate("said", nothing, place)["masks"].alias("masks"),
     )

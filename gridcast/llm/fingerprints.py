@@ -20,6 +20,11 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
+def _low(hashes: Column, fraction: float) -> Column:
+    """Those of the hashes that lie below ``fraction`` of their range."""
+    return F.filter(hashes, lambda h: h < F.lit(int(-(2**63) + fraction * 2**64)))
+
+
 def fingerprint(words: Column, shingle: int = SHINGLE, fraction: float = FRACTION) -> Column:
     """The distinct shingle hashes below ``fraction`` of their range, ascending.
 
@@ -32,14 +37,18 @@ def fingerprint(words: Column, shingle: int = SHINGLE, fraction: float = FRACTIO
         F.slice(words, F.lit(1), count),
         lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, shingle))),
     )
-    limit = int(-(2**63) + fraction * 2**64)
-    low = F.filter(hashes, lambda h: h < F.lit(limit))
+    low = _low(hashes, fraction)
     return F.array_sort(F.array_distinct(F.when(F.size(low) > 0, low).when(F.size(words) > 0, F.array(F.array_min(hashes))).otherwise(low)))
 
 
-def merge(fingerprints: Column) -> Column:
-    """Aggregate: the fingerprint of all texts of a group together."""
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(fingerprints))))
+def merge(fingerprints: Column, fraction: float = FRACTION) -> Column:
+    """Aggregate: the fingerprint of all texts of a group together.
+
+    A hash that a short text only kept for want of a lower one counts as long as no text has a lower one.
+    """
+    every = F.array_sort(F.array_distinct(F.flatten(F.collect_set(fingerprints))))
+    low = _low(every, fraction)
+    return F.when(F.size(low) > 0, low).otherwise(F.slice(every, 1, 1))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -48,6 +57,12 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(either == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / either)
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of the shingles of ``part`` that ``whole`` has too; 1 for a text without words."""
-    return F.when(F.size(part) == 0, 1.0).otherwise(F.size(F.array_intersect(part, whole)) / F.size(part))
+def containment(part: Column, whole: Column, fraction: float = FRACTION) -> Column:
+    """The estimated share of the shingles of ``part`` that ``whole`` has too; 1 for a text without words.
+
+    Only hashes below the fraction tell, as a longer text keeps no others. For a
+    short text without any it is null, unless ``whole`` has kept the same hash.
+    """
+    low = _low(part, fraction)
+    share = F.when(F.size(low) > 0, F.size(F.array_intersect(low, whole)) / F.size(low))
+    return F.when(F.size(F.array_except(part, whole)) == 0, 1.0).otherwise(share)

@@ -34,7 +34,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     ``score`` is the probability of label 1; the held-out fifth serves to measure it.
     """
-    documents = _table(spark, folder, "documents").withColumn("held_out", split_of("doc_id", 5) == 0)
+    documents = _table(spark, folder, "documents").select("doc_id", "text", (split_of("doc_id", 5) == 0).alias("held_out"))
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
     model = fit_toxicity(documents.filter("NOT held_out"), "text", "toxic", labels, "doc_id")
     return documents.select("doc_id", "held_out", class_share(model, F.col("text")).alias("score")).withColumn(
@@ -47,7 +47,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     ``score`` is the probability of label 1; documents are called good from 0.7 on.
     """
-    documents = _table(spark, folder, "documents").withColumn("held_out", split_of("doc_id", 4) == 2)
+    documents = _table(spark, folder, "documents").select("doc_id", "text", (split_of("doc_id", 4) == 2).alias("held_out"))
     labels = _table(spark, folder, "labels").select("doc_id", "quality")
     model = fit_quality(documents.filter("NOT held_out"), "text", "quality", labels, "doc_id")
     return documents.select("doc_id", "held_out", class_share(model, F.col("text")).alias("score")).withColumn(
@@ -57,7 +57,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicts the language of every document, having learned from three quarters of those whose language is known."""
-    documents = _table(spark, folder, "documents").withColumn("held_out", split_of("doc_id", 4) == 2)
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang", (split_of("doc_id", 4) == 2).alias("held_out"))
     model = fit_languages(documents.filter("NOT held_out"), "text", "lang")
     found = documents.select("doc_id", "held_out", identify(model, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
@@ -75,7 +75,7 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mixes all documents so that the sources' words have the weights 3, 1, 2, in turn, and no document appears more than twice."""
-    mixed = mix(_table(spark, folder, "documents"), "doc_id", "text", "source")
+    mixed = mix(_table(spark, folder, "documents").select("doc_id", "text", "source"), "doc_id", "text", "source")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
@@ -130,7 +130,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Scores every document with a bigram model of four fifths of them; the others are held out to measure it."""
-    documents = _table(spark, folder, "documents").withColumn("held_out", split_of("doc_id", 5) == 1)
+    documents = _table(spark, folder, "documents").select("doc_id", "text", (split_of("doc_id", 5) == 1).alias("held_out"))
     model = perplexity.train(documents.filter("NOT held_out"), "text")
     scored = documents.select("doc_id", "held_out", perplexity.score(model, F.col("text")).alias("s"))
     return scored.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 #: A table of sources is sent to every task only up to this many rows.
 MOST_BROADCAST = 50_000
+RESULTS = ("size", "source_size", "target", "copies")
 
 
 def word_count(text: Column) -> Column:
@@ -52,21 +53,23 @@ def mix(
     A source's rate is its target over its size. Each of its documents is taken
     floor(rate) times, and once more if a hash of its key and the seed falls
     below the remaining fraction, so reruns agree and rows with equal keys
-    share their fate. Sources without words have a rate of 0.
+    share their fate. Sources without words have a rate of 0. These four columns
+    take the place of any of the same names in ``documents``.
     """
-    sized = documents.withColumn("size", word_count(F.col(text)))
-    targets = source_targets(sized.select(source, "size"), source, weights, total, most).withColumnRenamed(source, "of_source")
+    others = [c for c in documents.columns if c.lower() not in RESULTS or c in (key, text, source)]
+    sized = documents.select(others).withColumn("size", word_count(F.col(text)))
+    targets = source_targets(sized.select(source, "size"), source, weights, total, most).withColumnRenamed(source, "source of target")
     if targets.count() <= MOST_BROADCAST:
         targets = F.broadcast(targets)
     rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 53)) / float(1 << 53)
     return (
-        sized.join(targets, F.col(source).eqNullSafe(F.col("of_source")))
+        sized.join(targets, F.col(source).eqNullSafe(F.col("`source of target`")))
         .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int"))
-        .drop("of_source")
+        .drop("source of target")
     )
 
 
 def repeated(mixed: DataFrame, columns: list[str]) -> DataFrame:
     """The mix itself: every row of ``mixed`` as often as its ``copies`` say."""
-    return mixed.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(columns)
+    return mixed.filter("copies > 0").select(F.inline(F.array_repeat(F.struct(*columns), F.col("copies"))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm import perplexity
 from gridcast.llm.chat import perspectives
-from gridcast.llm.fingerprints import containment, fingerprint, likeness, word_hashes
+from gridcast.llm.fingerprints import containment, fingerprint, likeness, merge, word_hashes
 from gridcast.llm.language import codewords, fit_languages, identify
 from gridcast.llm.samples import joined_sample, labelled_sample
 from gridcast.llm.toxicity import class_share, fit_toxicity
@@ -92,6 +92,21 @@ def test_fingerprints_estimate_overlap(spark):
     assert tuple(found[1]) == (1, 1) and tuple(found[2]) == (1, 1)
 
 
+def test_short_texts_inside_longer_ones(spark):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(200):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        rows.append((" ".join(words[20:29]), " ".join(words)))
+    prints = spark.createDataFrame(rows, "a string, b string").select(F.monotonically_increasing_id().alias("n"), word_hashes(F.col("a")).alias("a"), word_hashes(F.col("b")).alias("b"))
+    prints = prints.select("n", fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
+    found = [r[0] for r in prints.select(containment(F.col("a"), F.col("b"))).collect()]
+    assert set(found) == {1.0, None} and 50 < found.count(1.0) < 150
+    # A text and a part of it have the fingerprint of the text.
+    both = prints.select("n", "b", F.explode(F.array("a", "b")).alias("each")).groupBy("n").agg(F.first("b").alias("b"), merge(F.col("each")).alias("both"))
+    assert both.filter("b != both").count() == 0
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # A made-up conversation of three people.
     rows = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (1, 3, None, "hey"), (1, 2, "bob", None), (2, None, "system", "x")]
@@ -110,6 +125,9 @@ def test_silent_speakers_have_a_view_of_every_part(spark):
     found = perspectives(spark.createDataFrame(rows, "c long, t long, who string, text string"), "c", "t", "who", "text", together=2).collect()
     assert sorted((r.c or 0, r.part, r.participant) for r in found) == [(c, part, who) for c in (0, 1) for part in range(3) for who in ("ann", "bob", "cat")]
     first = next(r for r in found if (r.c, r.part, r.participant) == (1, 0, "cat"))
+    for who in ("ann", "bob", "cat"):
+        parts = sorted((r for r in found if (r.c, r.participant) == (1, who)), key=lambda r: r.part)
+        assert [r.start for r in parts] == [len("".join(p.dialogue for p in parts[:k])) for k in range(3)]
     assert first.dialogue == "<|user|ann|>hi<|end|>\n<|user|bob|>hey<|end|>\n" and not any(m.learn for m in first.masks)
 
 
