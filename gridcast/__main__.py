@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from gridcast.jobs import audits, features, forecasting, landing, monitoring, news, quality, streams, summaries, trading
+from gridcast.jobs import audits, features, forecasting, landing, loads, monitoring, news, quality, replay, reports, streams, summaries, trading
 from gridcast.session import build_session
 
-MODULES = [landing, features, monitoring, quality, forecasting, trading, news, streams, summaries, audits]
+MODULES = [landing, features, monitoring, quality, forecasting, trading, news, streams, summaries, audits, loads, replay, reports]
 
 
 def jobs() -> dict:

@@ -152,6 +152,28 @@ def _in_window(readings: DataFrame, win: DataFrame, as_of=None) -> DataFrame:
     return readings.join(win, "zone").where(cond).drop("w_start", "w_end")
 
 
+def refresh_window(zones: DataFrame, as_of) -> DataFrame:
+    """Per zone: from the local midnight that starts yesterday to the one that ends tomorrow, in UTC."""
+    from gridcast.functions import timefns as tf
+
+    local_day = F.to_date(tf.to_local(lit_ts(as_of), F.col("tz")))
+    return zones.select(
+        "zone",
+        tf.to_utc(F.date_sub(local_day, 1).cast("timestamp_ntz"), F.col("tz")).alias("w_start"),
+        tf.to_utc(F.date_add(local_day, 2).cast("timestamp_ntz"), F.col("tz")).alias("w_end"))
+
+
+def window_batch(job: Job, name: str, win: DataFrame, as_of) -> DataFrame:
+    """Rows for the stored table ``name`` from the readings in each zone's window; load and generation end at the clock."""
+    if name == "day_ahead_prices":
+        return landing.land_prices(_in_window(job.read("price_readings"), win))
+    if name == "actual_load":
+        return landing.land_load(_in_window(job.read("load_readings"), win, as_of))
+    if name == "generation_mix":
+        return landing.land_generation(_in_window(job.read("generation_readings"), win, as_of))
+    return _in_window(landing.land_weather_packed(job.read("weather_packed")), win)
+
+
 def generation_backfill(spark: SparkSession, sf_dir: str, as_of=None, days: int = 730,
                         table: str | None = None) -> DataFrame:
     """Fill the generation mix at ``table`` (default: a new one) over ``days`` days ending at the next local midnight."""
@@ -179,13 +201,8 @@ def history_backfill(spark: SparkSession, sf_dir: str, as_of=None, days: int = 7
     win = backfill_window(job.read("market_zones"), as_of, days)
     root = store_dir or new_run_dir(spark, "history")
     out = []
-    batches = {
-        "day_ahead_prices": landing.land_prices(_in_window(job.read("price_readings"), win)),
-        "actual_load": landing.land_load(_in_window(job.read("load_readings"), win, as_of)),
-        "generation_mix": landing.land_generation(_in_window(job.read("generation_readings"), win, as_of)),
-        "weather_data": _in_window(landing.land_weather_packed(job.read("weather_packed")), win),
-    }
-    for name, batch in batches.items():
+    for name in TABLES:
+        batch = window_batch(job, name, win, as_of)
         stored = store.append_new(spark, batch, f"{root}/{name}", TABLES[name])
         out.append(stored.groupBy().count().select(F.lit(name).alias("table_name"),
                                                     F.col("count").alias("row_count")))
@@ -208,28 +225,15 @@ def daily_refresh(spark: SparkSession, sf_dir: str, as_of=None, store_dir: str |
     job = Job(spark, sf_dir)
     as_of = as_of or job.clock()
     zones = job.read("market_zones")
-    from gridcast.functions import timefns as tf
-
-    local_day = F.to_date(tf.to_local(lit_ts(as_of), F.col("tz")))
-    win = zones.select(
-        "zone",
-        tf.to_utc(F.date_sub(local_day, 1).cast("timestamp_ntz"), F.col("tz")).alias("w_start"),
-        tf.to_utc(F.date_add(local_day, 2).cast("timestamp_ntz"), F.col("tz")).alias("w_end"))
+    win = refresh_window(zones, as_of)
     before = win.select("zone", F.lit("1970-01-01").cast("timestamp_ntz").alias("w_start"),
                         F.col("w_start").alias("w_end"))
     root = store_dir or new_run_dir(spark, "daily")
-    readers = {
-        "day_ahead_prices": (lambda w: landing.land_prices(_in_window(job.read("price_readings"), w))),
-        "actual_load": (lambda w: landing.land_load(_in_window(job.read("load_readings"), w, as_of))),
-        "generation_mix": (lambda w: landing.land_generation(
-            _in_window(job.read("generation_readings"), w, as_of))),
-        "weather_data": (lambda w: _in_window(landing.land_weather_packed(job.read("weather_packed")), w)),
-    }
     stored = {}
-    for name, make in readers.items():
+    for name in TABLES:
         if not store.exists(spark, f"{root}/{name}"):
-            store.append_new(spark, make(before), f"{root}/{name}", TABLES[name])
-        stored[name] = store.append_new(spark, make(win), f"{root}/{name}", TABLES[name])
+            store.append_new(spark, window_batch(job, name, before, as_of), f"{root}/{name}", TABLES[name])
+        stored[name] = store.append_new(spark, window_batch(job, name, win, as_of), f"{root}/{name}", TABLES[name])
     master = master_features(stored["day_ahead_prices"], stored["generation_mix"], stored["actual_load"],
                              stored["weather_data"], zones)
     store.replace_table(master, f"{root}/master_features", ["zone", "month"])
