@@ -42,3 +42,9 @@ def test_rows_with_only_request_fields_are_scored(spark):
                                    ["price_eur_mwh", "solar_penetration_ratio", "solar_squared",
                                     "is_peak_solar_window"]})
     assert forecaster.score(model, req).where(F.col("pred").isNull()).count() == 0
+
+
+def test_large_fits_have_the_same_number_of_partitions_for_every_core():
+    assert forecaster.training_partitions(25_000, 12) == 3
+    assert forecaster.training_partitions(700_000, 12) == 12
+    assert forecaster.training_partitions(7_000_000, 12) == 24
