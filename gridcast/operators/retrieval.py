@@ -4,7 +4,7 @@ Every vector is projected on one fixed unit direction ``u``.  For any two
 vectors, |u.x - u.q| <= |x - q|, so once a query knows an upper bound ``r``
 on its k-th neighbour distance, only index rows whose projection lies within
 ``r`` of its own can be among its neighbours.  The search therefore runs in
-two equi-joins on projection buckets:
+two passes over projection buckets:
 
 1. each query meets the index rows of its own and the two adjacent buckets;
    the k-th smallest of those distances is the bound ``r`` (infinite when
@@ -12,6 +12,10 @@ two equi-joins on projection buckets:
 2. each query meets the buckets covering [u.q - r, u.q + r]; exact distances
    are ranked by (distance, zone, ts) and the first k kept.
 
+A task compares one bucket with its queries as matrices and passes on k rows a
+query, so the pairs themselves are never stored or moved.  Equal queries are
+searched once, and of index rows with equal vectors only the first k can count.
+
 Buckets hold equal numbers of index rows (projection quantiles), so a dense
 region of the index does not make one bucket hot.  The result equals a
 brute-force search, ties included.  Among n vectors of three dimensions the
@@ -48,33 +52,28 @@ def _dot(vec: Column, u: list[float]) -> Column:
                                   lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _dist(a: Column, b: Column) -> Column:
-    sq = F.aggregate(F.zip_with(a.cast("array<double>"), b.cast("array<double>"), lambda x, y: (x - y) * (x - y)),
-                     F.lit(0.0), lambda acc, x: acc + x)
-    return F.sqrt(sq)
-
-
 def nearest(queries: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
     """For each query (query_zone, query_ts, vector): its k nearest index rows (zone, ts, text_context, vector).
 
     Output: query_zone, query_ts, rank, zone, ts, text_context, distance.
     """
-    w = Window.partitionBy("query_zone", "query_ts").orderBy("distance", "zone", "ts")
-    return (compared(queries, index, k).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("query_zone", "query_ts", F.col("rank").cast("int"), "zone", "ts", "text_context", "distance"))
+    w = Window.partitionBy("vector").orderBy("distance", "zone", "ts")
+    found = compared(queries, index, k).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return queries.join(found, "vector").select(
+        "query_zone", "query_ts", F.col("rank").cast("int"), "zone", "ts", "text_context", "distance")
 
 
 def compared(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """Each query with every index row that may be among its k nearest, and their distance."""
+    """Each distinct query vector with the k nearest rows of every bucket that may hold its neighbours, and their distance."""
+    of_vector = Window.partitionBy("vector").orderBy("zone", "ts")
+    index = index.withColumn("_n", F.row_number().over(of_vector)).where(F.col("_n") <= k).drop("_n")
     stats = index.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("w")).collect()[0]
     n, width = stats["n"], stats["w"]
     if not n:
         return queries.sparkSession.createDataFrame(
-            [], "query_zone string, query_ts timestamp_ntz, zone string, ts timestamp_ntz, "
-                "text_context string, distance double")
+            [], "vector array<float>, zone string, ts timestamp_ntz, text_context string, distance double")
     u = _direction(width)
     idx = index.withColumn("_s", _dot(F.col("vector"), u))
-    qs = queries.withColumn("_s", _dot(F.col("vector"), u))
     buckets = math.ceil(BUCKETS_PER_ROOT * n ** (1 / 3))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = idx.approxQuantile("_s", probs, 1.0 / (4 * buckets)) if probs else []
@@ -90,30 +89,36 @@ def compared(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
     def bucket(c: Column) -> Column:
         return F.least(F.greatest(c, F.lit(0)), F.lit(last))
 
-    idx = bucketed(idx, {"_s": "_b"})
-    ix = idx.select("_b", F.col("zone").alias("i_zone"), F.col("ts").alias("i_ts"), "text_context",
-                    F.col("vector").alias("i_vec"), F.col("_s").alias("i_s"))
-    q = qs.select("query_zone", "query_ts", F.col("vector").alias("q_vec"), F.col("_s").alias("q_s"))
+    ix = bucketed(idx, {"_s": "_b"}).select("_b", "zone", "ts", "text_context", "vector")
+    q = queries.select("vector").distinct().withColumn("q_s", _dot(F.col("vector"), u))
+
+    def best(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty or rows.empty:
+            return pd.DataFrame({c: [] for c in ("vector", "zone", "ts", "text_context", "distance")}, dtype=object)
+        rows = rows.sort_values(["zone", "ts"])
+        a, b = (np.stack(vectors.to_numpy()).astype(float) for vectors in (asked["asked"], rows["vector"]))
+        parts = [(start, block_nearest(a[start : start + QUERY_ROWS], b, np.arange(len(b)), k)) for start in range(0, len(a), QUERY_ROWS)]
+        which, near, distance = (np.concatenate(c) for c in zip(*[(start + w, n, d) for start, (w, n, d) in parts]))
+        return rows[["zone", "ts", "text_context"]].iloc[near].assign(vector=asked["asked"].to_numpy()[which], distance=distance)
+
+    def met(asked: DataFrame) -> DataFrame:
+        return asked.select("_b", F.col("vector").alias("asked")).groupBy("_b").cogroup(ix.groupBy("_b")).applyInPandas(
+            best, "vector array<float>, zone string, ts timestamp_ntz, text_context string, distance double")
 
     # 1. a bound on each query's k-th neighbour distance from its own and adjacent buckets
     q = bucketed(q, {"q_s": "_qb"})
     near = q.withColumn("_b", F.explode(F.sequence(bucket(F.col("_qb") - 1), bucket(F.col("_qb") + 1))))
-    cand = near.join(ix.select("_b", "i_vec"), "_b").withColumn("_d", _dist(F.col("q_vec"), F.col("i_vec")))
-    wq = Window.partitionBy("query_zone", "query_ts").orderBy("_d")
-    bound = (cand.withColumn("_r", F.row_number().over(wq)).where(F.col("_r") == k)
-             .select("query_zone", "query_ts", F.col("_d").alias("_bound")))
-    q = q.join(bound, ["query_zone", "query_ts"], "left").withColumn(
-        "_bound", F.coalesce(F.col("_bound") + F.lit(EPS), F.lit(math.inf)))
-
-    # 2. every index row whose projection is within the bound, ranked exactly
+    bound = met(near).groupBy("vector").agg(F.get(F.sort_array(F.collect_list("distance")), F.lit(k - 1)).alias("_bound"))
+    q = q.join(bound, "vector", "left").withColumn("_bound", F.coalesce(F.col("_bound") + F.lit(EPS), F.lit(math.inf)))
+
+    # 2. every bucket within the bound
     q = bucketed(q.withColumns({"_lo": F.col("q_s") - F.col("_bound"), "_hi": F.col("q_s") + F.col("_bound")}),
                  {"_lo": "_lob", "_hi": "_hib"})
-    band = q.withColumn("_b", F.explode(F.sequence(bucket(F.col("_lob")), bucket(F.col("_hib")))))
-    return (band.join(ix, "_b").where(F.abs(F.col("i_s") - F.col("q_s")) <= F.col("_bound"))
-            .select("query_zone", "query_ts", F.col("i_zone").alias("zone"), F.col("i_ts").alias("ts"), "text_context",
-                    _dist(F.col("q_vec"), F.col("i_vec")).alias("distance")))
+    return met(q.withColumn("_b", F.explode(F.sequence(bucket(F.col("_lob")), bucket(F.col("_hib"))))))
 
 
+#: Queries that a task compares with its bucket at a time.
+QUERY_ROWS = 1024
 BLOCK_ROWS = 4096
 #: Slack for what a product of matrices loses against adding up squares one by one.
 LOOSE = 1e-9

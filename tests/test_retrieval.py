@@ -64,3 +64,12 @@ def test_vector_holds_the_figures_of_the_text(spark):
     rows = embed_text(spark.createDataFrame([(t,) for t in texts], "text_context string")).collect()
     got = [[round(x, 4) for x in r.vector] for r in rows]
     assert got == [[-0.125, 0.3, 4.5], [0.0, 0.0, 0.05], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0]]
+
+
+def test_only_nearest_rows_of_a_bucket_are_passed_on(spark):
+    idx = _market_events(spark, 3_000)
+    copies = idx.unionByName(idx.selectExpr("'A' || zone AS zone", "ts", "text_context", "vector"))
+    q = copies.selectExpr("zone AS query_zone", "ts AS query_ts", "vector")
+    assert compared(q, copies, 3).count() < 60 * copies.count()
+    first = nearest(q, copies, 3).where("rank <= 2").groupBy("query_zone", "query_ts").agg({"distance": "max", "zone": "min"})
+    assert first.where("`max(distance)` = 0 AND `min(zone)` LIKE 'AZ%'").count() == 6_000
