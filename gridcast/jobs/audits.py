@@ -110,19 +110,27 @@ def news_impact_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     return price_moves(labels, landing.land_day_ahead_prices(spark, sf_dir))
 
 
-def missing_windows(readings: DataFrame, zones: DataFrame) -> DataFrame:
-    """Runs of periods that no reading (source, zone, ts, known) delivered, from a zone's first reading to the source's last."""
+def expected_periods(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each zone's periods (source, zone, since, place, ts) from its first reading to the source's last."""
     known_zones = readings.join(zones.select("zone", "tz"), "zone")
     firsts = known_zones.groupBy("source", "zone", "tz").agg(F.min("ts").alias("first"), F.max("ts").alias("newest"))
     spans = firsts.withColumn("last", F.max("newest").over(Window.partitionBy("source")))
+    # The window leaves all zones of a source in one task. They are few rows, but each becomes thousands of periods;
+    # with their number given, adaptive execution doesn't merge these small partitions again.
+    spans = spans.repartition(int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "zone")
     since = F.when(F.col("source") == "price", tf.to_utc(F.lit(QUARTER_HOURLY_SINCE).cast("timestamp_ntz"), F.col("tz")))
     slots = F.sequence(_quarter_start("first"), F.col("last"), _quarter_hours(F.lit(1)))
     expected = spans.withColumn("since", since).withColumn("slots", F.filter(slots, lambda slot: (slot >= F.col("first")) & (
         F.col("since").isNull() | (slot >= F.col("since")) | (F.minute(slot) == 0))))
-    periods = expected.select("source", "zone", "since", F.posexplode("slots").alias("place", "ts"))
+    return expected.select("source", "zone", "since", F.posexplode("slots").alias("place", "ts"))
+
+
+def missing_windows(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Runs of periods that no reading (source, zone, ts, known) delivered, from a zone's first reading to the source's last."""
     delivered = readings.where("known").select("source", "zone", "ts").distinct()
     number = F.row_number().over(Window.partitionBy("source", "zone").orderBy("place"))
     length = F.when(F.col("ts") < F.col("since"), _quarter_hours(F.lit(4))).otherwise(_quarter_hours(F.lit(1)))
+    periods = expected_periods(readings, zones)
     missing = periods.join(delivered, ["source", "zone", "ts"], "left_anti").withColumn("run", F.col("place") - number)
     return missing.groupBy("source", "zone", "run").agg(
         F.min("ts").alias("start_ts"), F.max(F.col("ts") + length).alias("end_ts"), F.count("*").alias("periods")).drop("run")

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from conftest import data_dir, duck, rows_equal
+from pyspark.sql import functions as F
 
 from gridcast.jobs import audits
 
@@ -37,3 +38,13 @@ def test_last_forecast_meets_last_observation(spark):
 def test_weather_errors_keep_their_order(spark):
     rows = audits.weather_forecast_error(spark, data_dir("sf0.001")).collect()
     assert rows and all(r.pairs > 0 and abs(r.bias) <= r.mae + 1e-9 and r.mae <= r.rmse + 1e-9 for r in rows)
+
+
+def test_zones_of_a_source_are_spread_over_tasks(spark):
+    start = dt.datetime(2025, 11, 1)
+    zones = spark.range(40).select(F.concat(F.lit("Z"), "id").alias("zone"), F.lit("Europe/Berlin").alias("tz"))
+    ends = spark.createDataFrame([(start,), (start + dt.timedelta(days=1),)], "ts timestamp_ntz")
+    readings = zones.crossJoin(ends).select(F.lit("load").alias("source"), "zone", "ts", F.lit(True).alias("known"))
+    tasks = audits.expected_periods(readings, zones).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == 40 * 97
+    assert max(task["count"] for task in tasks) < 20 * 97
