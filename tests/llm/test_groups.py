@@ -2,13 +2,15 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 
 from corpus_pipeline import exact_copies, near_copies
+from gridcast.llm import near_dedup
 from gridcast.llm.components import components
 from gridcast.llm.exact_dedup import CuckooIndex, exact_groups
-from gridcast.llm.near_dedup import alignment_distance, near_groups
+from gridcast.llm.near_dedup import alignment_distance, most_in_common, near_groups
 from gridcast.llm.jobs import document_fingerprints, near_duplicates
 
 
@@ -107,3 +109,28 @@ def test_texts_with_many_changed_words_are_found(spark):
         groups = {r.id: r.group_id for r in near_groups(spark.createDataFrame(rows, "id bigint, text string"), "id", "text").collect()}
         assert sum(groups[i] == groups[i + 1] for i in range(0, 120, 2)) >= 54
         assert all(groups[i] in (i, i - i % 2) for i in groups)
+
+
+def test_no_pair_of_a_crowded_bucket_is_left_out(spark, monkeypatch):
+    """Made-up texts that all share a passage; a quarter of them are also copies of another one with 38 of 200 words changed."""
+    rng = np.random.default_rng(5)
+    words = [f"w{n}" for n in range(5000)]
+    passage = rng.choice(words, 100).tolist()
+    own = {key: rng.choice(words, 100).tolist() for key in range(400)}
+    for key in range(300, 400):
+        for at in rng.permutation(100)[:62]:
+            own[key][at] = own[key - 100][at]
+    frame = spark.createDataFrame([(key, " ".join([*passage, *rest])) for key, rest in own.items()], "id long, text string")
+    for together in (near_dedup.WORDS_TOGETHER, 20_000):
+        monkeypatch.setattr(near_dedup, "WORDS_TOGETHER", together)
+        found = {r.id: r.group_id for r in near_groups(frame, "id", "text").collect()}
+        assert found == {key: key - 100 if key >= 300 else key for key in own}
+
+
+def test_words_in_common_are_never_underrated():
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(0, 30, n).astype(np.uint64) for n in (0, 1, 5, 40, 200, 90)]
+    most = most_in_common(texts)
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts):
+            assert most[i, j] >= (Counter(a.tolist()) & Counter(b.tolist())).total()
