@@ -16,14 +16,25 @@ GENERATED, CONSUMED = "Actual Aggregated", "Actual Consumption"
 #: Least share of a bin, so that an empty one gives a finite drift.
 LEAST_SHARE = 0.0001
 DAY_MICROS = 24 * 3600 * 1_000_000
+#: Generation readings that one task groups: nearly each is a group of its own, which its task holds in memory.
+READINGS_PER_TASK = 500_000
+
+
+def first_readings(readings: DataFrame, per_task: int = READINGS_PER_TASK) -> DataFrame:
+    """The known generation value that arrived first for each zone, time, fuel and measure.
+
+    The readings are dealt out by zone and time before they are grouped, into
+    more tasks the more there are, so that no task's memory grows with them.
+    """
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, -(-readings.count() // per_task))
+    known = nan_to_null(readings, ["mw"]).where(F.col("mw").isNotNull()).repartition(tasks, "zone", "ts")
+    return known.groupBy("zone", "ts", F.lower("fuel").alias("fuel"), "measure").agg(F.min_by("mw", "arrival").alias("mw"))
 
 
 def monthly_generation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Energy, share and delivered periods of every production type, per zone and local month."""
     job = Job(spark, sf_dir)
-    known = nan_to_null(job.read("generation_readings"), ["mw"]).where(F.col("mw").isNotNull())
-    first = known.groupBy("zone", "ts", F.lower("fuel").alias("fuel"), "measure").agg(F.min_by("mw", "arrival").alias("mw"))
-    local = first.join(job.read("market_zones").select("zone", "tz"), "zone")
+    local = first_readings(job.read("generation_readings")).join(job.read("market_zones").select("zone", "tz"), "zone")
     generated, consumed = (F.col("measure") == m for m in (GENERATED, CONSUMED))
     months = local.groupBy("zone", F.trunc(tf.to_local("ts", "tz"), "month").alias("month"), "fuel").agg(
         F.coalesce(F.sum(F.when(generated, F.col("mw") / 4)), F.lit(0.0)).alias("generated_mwh"),

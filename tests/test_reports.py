@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from conftest import data_dir, duck, rows_equal
+from pyspark.sql import functions as F
 
 from gridcast.jobs import reports
 
@@ -22,6 +23,18 @@ def test_report_equals_sql(spark, folder, job, sql):
     assert same, difference
 
 
+def test_more_readings_are_grouped_by_more_tasks(spark):
+    # Made up for the test: each reading came twice, the second time with another value and the fuel in capitals.
+    start = dt.datetime(2026, 1, 5)
+    readings = spark.createDataFrame(
+        [("A", start + dt.timedelta(minutes=15 * (n % 1000)), "SOLAR" if n >= 1000 else "solar", "Actual Aggregated", float(n), n) for n in range(2000)],
+        "zone string, ts timestamp_ntz, fuel string, measure string, mw double, arrival bigint")
+    first = reports.first_readings(readings, per_task=100)
+    sizes = [r["count"] for r in first.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 200
+    assert {r.mw for r in first.collect()} == set(range(1000))
+
+
 def test_news_counts_for_a_day(spark):
     noon, hour = dt.datetime(2026, 1, 5, 12), dt.timedelta(hours=1)
     rows = spark.createDataFrame([("A", noon + h * hour) for h in (-1, 0, 23, 24)] + [("B", noon)], "zone string, ts timestamp_ntz")
